@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators import checks
 from furrow.operators.conform import conform
+from furrow.plans import audit
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Feeds
@@ -169,3 +171,51 @@ def active_suppliers_approx(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def order_value_quantiles(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
     return rep.order_value_quantiles(order_facts(Feeds(spark, feeds_dir)), quarter)
+
+
+# --- checks and audits ----------------------------------------------------------
+
+def missing_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.missing_values(Feeds(spark, feeds_dir))
+
+
+def unparsable_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.unparsable_values(Feeds(spark, feeds_dir))
+
+
+def overlong_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.overlong_values(Feeds(spark, feeds_dir))
+
+
+def duplicate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return checks.duplicate_keys(Feeds(spark, feeds_dir))
+
+
+def orphan_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.orphan_rows(Feeds(spark, feeds_dir))
+
+
+def load_gate_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.load_gate_report(spark, Feeds(spark, feeds_dir))
+
+
+def rejected_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.rejected_rows(Feeds(spark, feeds_dir))
+
+
+def skipped_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.skipped_conflicts(Feeds(spark, feeds_dir))
+
+
+def batch_intake_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.batch_intake_summary(Feeds(spark, feeds_dir))
+
+
+def late_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.late_order_lines(Feeds(spark, feeds_dir))
+
+
+def revenue_restatement(
+    spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, grace_days: int = 0
+) -> DataFrame:
+    return audit.revenue_restatement(Feeds(spark, feeds_dir), quarter, grace_days)

@@ -133,3 +133,89 @@ def quarter_window(quarter: str) -> str:
     year, q = int(quarter[:4]), int(quarter[6])
     start = f"DATE '{year:04d}-{3 * q - 2:02d}-01'"
     return f"order_date BETWEEN {start} AND last_day({start} + INTERVAL 2 MONTH)"
+
+
+# Per-feed line conditions, in refusal order, over the typed CTEs above.
+_TYPED_CTE = {
+    "farm_registry": "typed_suppliers",
+    "order_feed": "typed_orders",
+    "target_feed": "typed_targets",
+    "cert_feed": "typed_certs",
+    "harvest_feed": "typed_harvests",
+}
+_PROBLEMS = {
+    "farm_registry": [
+        ("missing", "supplier_id", "supplier_id IS NULL"),
+        ("missing", "farm_name", "farm_name IS NULL"),
+        ("missing", "region", "region IS NULL"),
+        ("too_long", "farm_name", "name_ok = false"),
+        ("too_long", "region", "region_ok = false"),
+    ],
+    "order_feed": [
+        ("missing", "order_id", "order_id IS NULL"),
+        ("missing", "supplier_id", "supplier_id IS NULL"),
+        ("missing", "order_date", "raw_order_date IS NULL"),
+        ("missing", "total_price", "raw_total_price IS NULL"),
+        ("unparsable", "order_date", "date_ok = false"),
+        ("unparsable", "total_price", "price_ok = false"),
+        ("unknown_supplier", "supplier_id", "supplier_id NOT IN (SELECT supplier_id FROM sup)"),
+    ],
+    "target_feed": [
+        ("missing", "region", "region IS NULL"),
+        ("missing", "quarter", "quarter IS NULL"),
+        ("missing", "target_amount", "raw_target_amount IS NULL"),
+        ("unparsable", "target_amount", "amount_ok = false"),
+        ("too_long", "region", "region_ok = false"),
+        ("too_long", "quarter", "quarter_ok = false"),
+    ],
+    "cert_feed": [
+        ("missing", "supplier_id", "supplier_id IS NULL"),
+        ("missing", "cert_name", "cert_name IS NULL"),
+        ("missing", "issue_date", "raw_issue_date IS NULL"),
+        ("unparsable", "issue_date", "issue_ok = false"),
+        ("unparsable", "valid_until", "until_ok = false"),
+        ("too_long", "cert_name", "name_ok = false"),
+        ("unknown_supplier", "supplier_id", "supplier_id NOT IN (SELECT supplier_id FROM sup)"),
+    ],
+    "harvest_feed": [
+        ("missing", "supplier_id", "supplier_id IS NULL"),
+        ("missing", "crop_type", "crop_type IS NULL"),
+        ("missing", "quantity_kg", "raw_quantity_kg IS NULL"),
+        ("missing", "harvest_date", "raw_harvest_date IS NULL"),
+        ("unparsable", "quantity_kg", "quantity_ok = false"),
+        ("unparsable", "harvest_date", "date_ok = false"),
+        ("too_long", "crop_type", "crop_ok = false"),
+        ("unknown_supplier", "supplier_id", "supplier_id NOT IN (SELECT supplier_id FROM sup)"),
+    ],
+}
+
+
+def problem_rows(rule: str, extra: str = "") -> str:
+    """UNION ALL of every failing (line, column) for one rule, with optional extra columns."""
+    parts = []
+    for feed, problems in _PROBLEMS.items():
+        for r, column, cond in problems:
+            if r == rule:
+                cols = extra.format(column=column) if extra else ""
+                parts.append(
+                    f"SELECT '{feed}' AS table_name, batch_no, line_no, '{column}' AS column_name{cols} "
+                    f"FROM {_TYPED_CTE[feed]} WHERE {cond}"
+                )
+    return "\nUNION ALL ".join(parts)
+
+
+def first_problem(feed: str) -> tuple[str, str, str]:
+    """CASE expressions of a feed line's first refusal reason and column, and 'any problem'."""
+    problems = _PROBLEMS[feed]
+    reason = "CASE " + " ".join(f"WHEN {c} THEN '{r}'" for r, _, c in problems) + " END"
+    column = "CASE " + " ".join(f"WHEN {c} THEN '{col}'" for _, col, c in problems) + " END"
+    anyp = " OR ".join(f"coalesce({c}, false)" for _, _, c in problems)
+    return reason, column, anyp
+
+
+def check_catalog_values() -> str:
+    rows = []
+    for feed, problems in _PROBLEMS.items():
+        for r, column, _ in problems:
+            rows.append(f"('{feed}', '{r}', '{column}')")
+    return "VALUES " + ", ".join(rows)
