@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit
+from furrow.plans import audit, loads
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Feeds
+from furrow.sources.store import Store, default_store_root
 
 DEFAULT_QUARTER = "2025-Q4"
 
@@ -219,3 +220,56 @@ def revenue_restatement(
     spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, grace_days: int = 0
 ) -> DataFrame:
     return audit.revenue_restatement(Feeds(spark, feeds_dir), quarter, grace_days)
+
+
+# --- loads into the store -----------------------------------------------------------
+# Each load job writes to ``store`` (a folder); by default a folder in the
+# session's warehouse, one per feeds folder.
+
+def _store(spark: SparkSession, feeds_dir: str, store: str | None) -> Store:
+    return Store(spark, store or default_store_root(spark, feeds_dir))
+
+
+def full_load(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    return loads.full_load(spark, Feeds(spark, feeds_dir), _store(spark, feeds_dir, store))
+
+
+def quarantine_load(
+    spark: SparkSession, feeds_dir: str, store: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    return loads.quarantine_load(spark, Feeds(spark, feeds_dir), _store(spark, feeds_dir, store), run_id)
+
+
+def incremental_order_load(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
+) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, ORDERS, first_batches)
+
+
+def target_incremental_load(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 1, store: str | None = None
+) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, TARGETS, first_batches)
+
+
+def supplier_incremental_load(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 1, store: str | None = None
+) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, SUPPLIERS, first_batches)
+
+
+def harvest_append(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
+) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, HARVESTS, first_batches)
+
+
+def certification_append(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
+) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, CERTS, first_batches)
