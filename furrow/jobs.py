@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, loads
+from furrow.plans import audit, export, layout, loads
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Feeds
-from furrow.sources.store import Store, default_store_root
+from furrow.sources import csv_files
+from furrow.sources.store import STORED_TABLES, Store, default_store_root
 
 DEFAULT_QUARTER = "2025-Q4"
 
@@ -273,3 +274,73 @@ def certification_append(
 ) -> DataFrame:
     st = _store(spark, feeds_dir, store)
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, CERTS, first_batches)
+
+
+# --- exports, delivery files and layouts ------------------------------------------
+
+def stored_order_facts(store: Store) -> DataFrame:
+    """Order facts from the stored tables (stored orders with their stored supplier)."""
+    suppliers = store.read("suppliers").select("supplier_id", "region", "farm_name")
+    return store.read("orders").join(suppliers, "supplier_id")
+
+
+def _loaded_store(spark: SparkSession, feeds_dir: str, store: str | None) -> Store:
+    st = _store(spark, feeds_dir, store)
+    if not all(st.exists(t) for t in STORED_TABLES):
+        loads.quarantine_load(spark, Feeds(spark, feeds_dir), st)
+    return st
+
+
+def quarterly_report_export(
+    spark: SparkSession,
+    feeds_dir: str,
+    quarter: str = DEFAULT_QUARTER,
+    output_path: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Both reports on the stored tables, exported as one two-section CSV file."""
+    st = _loaded_store(spark, feeds_dir, store)
+    path = output_path or f"{st.root}/exports/quarterly_report"
+    return export.quarterly_report_export(spark, stored_order_facts(st), st.read("sales_targets"), quarter, path)
+
+
+def regional_performance_csv(
+    spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, output_path: str | None = None
+) -> DataFrame:
+    feeds = Feeds(spark, feeds_dir)
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/exports/regional_performance"
+    return export.regional_performance_csv(spark, order_facts(feeds), acc.accepted_targets(feeds), quarter, path)
+
+
+def top_suppliers_csv(
+    spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, output_path: str | None = None
+) -> DataFrame:
+    feeds = Feeds(spark, feeds_dir)
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/exports/top_suppliers"
+    return export.top_suppliers_csv(spark, order_facts(feeds), quarter, path)
+
+
+def order_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the order feed as CSV delivery folders and read them back as text."""
+    columns = ["order_id", "supplier_id", "order_date", "total_price"]
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/deliveries/{ORDERS}"
+    csv_files.write_delivery_files(Feeds(spark, feeds_dir)[ORDERS], path, columns)
+    return csv_files.read_delivery_files(spark, path, columns)
+
+
+def registry_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
+    columns = ["supplier_id", "farm_name", "region"]
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/deliveries/{SUPPLIERS}"
+    csv_files.write_delivery_files(Feeds(spark, feeds_dir)[SUPPLIERS], path, columns)
+    return csv_files.read_delivery_files(spark, path, columns)
+
+
+def orders_by_quarter_layout(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    layout.write_orders_by_quarter(st, acc.accepted_orders(Feeds(spark, feeds_dir)))
+    return layout.quarter_partitions(st)
+
+
+def supplier_quarter_revenue(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    st = _store(spark, feeds_dir, store)
+    return layout.write_supplier_quarter_revenue(st, order_facts(Feeds(spark, feeds_dir)))
