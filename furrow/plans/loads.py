@@ -203,3 +203,56 @@ def incremental_load(
     if replay_last and name in KEYED and last is not None and last > first_batches:
         add(store, feeds, name, feed.filter(F.col("batch_no") == last))
     return store.read(table)
+
+
+# --- a short list of records supplied with a job ------------------------------------
+
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+
+def _strict_bigint(text: F.Column) -> F.Column:
+    t = F.trim(text)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+
+
+def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Listed order records as one more delivery after every file of ``feed``.
+
+    Each record is (order_id, supplier_id, order_date, total_price) as text;
+    list position is the line number.  Ids that are not whole numbers become
+    missing, so the line is refused.
+    """
+    next_batch = (feed.agg(F.max("batch_no")).first()[0] or 0) + 1
+    listed = spark.createDataFrame(
+        [(i + 1, *r) for i, r in enumerate(rows)],
+        "line_no bigint, order_id string, supplier_id string, order_date string, total_price string",
+    )
+    return listed.select(
+        _strict_bigint(F.col("order_id")).alias("order_id"),
+        _strict_bigint(F.col("supplier_id")).alias("supplier_id"),
+        "order_date",
+        "total_price",
+        F.lit(next_batch).cast("int").alias("batch_no"),
+        "line_no",
+        F.current_timestamp().alias("received_at"),
+    )
+
+
+def load_manual_orders(
+    spark: SparkSession, feeds: Feeds, store: Store, rows: list[tuple[str, str, str, str]]
+) -> DataFrame:
+    """Load listed order records into the stored orders, insert-if-absent.
+
+    The orders table is (re)built from the feeds first when the store lacks
+    it.  Refused records are appended to the reject table.  Returns the
+    stored orders table.
+    """
+    if not store.exists("suppliers"):
+        store.replace("suppliers", acc.accepted_suppliers(feeds))
+    if not store.exists("orders"):
+        store.replace("orders", stored_form(feeds, ORDERS, store.read("suppliers")))
+    delivery = manual_delivery(spark, feeds[ORDERS], rows)
+    insert_if_absent(store, feeds, ORDERS, delivery)
+    refused = refused_lines(feeds.replace(**{ORDERS: delivery}), store.read("suppliers"), names=(ORDERS,))
+    store.append("rejected_rows", refused)
+    return store.read("orders")
