@@ -53,17 +53,20 @@ def rank_within(
     """
     keys = _as_list(group)
     values = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = values.groupBy(*keys).agg(
-        F.percentile_approx(measure, probs, 10000).alias("_bounds")
-    )
-    # Range 0 holds the largest values: count the bounds above the value.
-    ranged = values.join(bounds, keys).select(
-        *keys,
-        measure,
-        "_n",
-        F.size(F.filter("_bounds", lambda b: b > F.col(measure))).alias("_range"),
-    )
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = values.groupBy(*keys).agg(
+            F.percentile_approx(measure, probs, 10000).alias("_bounds")
+        )
+        # Range 0 holds the largest values: count the bounds above the value.
+        ranged = values.join(bounds, keys).select(
+            *keys,
+            measure,
+            "_n",
+            F.size(F.filter("_bounds", lambda b: b > F.col(measure))).alias("_range"),
+        )
+    else:
+        ranged = values.withColumn("_range", F.lit(0))
     above_in_range = (
         Window.partitionBy(*keys, "_range")
         .orderBy(F.col(measure).desc())
