@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import missing
@@ -25,18 +25,32 @@ from furrow.operators.conform import FLAGS, typed_feed
 from furrow.sources.feeds import FEEDS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 
 RULES = ("missing", "unparsable", "too_long", "unknown_supplier")
-PROBLEM_TYPE = "struct<rule:string,column_name:string,value:string,length:int>"
 LINE = ["table_name", "batch_no", "line_no"]
 
 
-def _problem(rule: str, column: str, when: Column, value: Column | None = None, length: Column | None = None) -> Column:
-    p = F.struct(
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        (value if value is not None else F.lit(None)).cast("string").alias("value"),
-        (length if length is not None else F.lit(None)).cast("int").alias("length"),
+def _problem(rule: str, column: str, when: str, value: str = "NULL", length: str = "NULL") -> str:
+    return (
+        f"CASE WHEN {when} THEN named_struct('rule', '{rule}', 'column_name', '{column}', "
+        f"'value', CAST({value} AS STRING), 'length', CAST({length} AS INT)) END"
     )
-    return F.when(when, p)
+
+
+def problem_checks(name: str) -> list[str]:
+    """SQL of every check of a feed, in refusal order (rule, then feed column order)."""
+    spec = FEEDS[name]
+    flags = FLAGS[name]
+    checks = [_problem("missing", c, missing(f"raw_{c}")) for c in spec.required]
+    checks += [
+        _problem("unparsable", c, f"{flags[c]} = false", value=f"raw_{c}") for c in spec.columns if c in spec.parsed
+    ]
+    checks += [
+        _problem("too_long", c, f"{flags[c]} = false", length=f"char_length(raw_{c})")
+        for c in spec.columns
+        if c in spec.limits
+    ]
+    if spec.references_supplier:
+        checks.append(_problem("unknown_supplier", "supplier_id", "supplier_id IS NOT NULL AND _known IS NULL"))
+    return checks
 
 
 def line_problems(feeds: Feeds, name: str, suppliers: DataFrame | None = None) -> DataFrame:
@@ -47,44 +61,21 @@ def line_problems(feeds: Feeds, name: str, suppliers: DataFrame | None = None) -
     needed for feeds that refer to a supplier.
     """
     spec = FEEDS[name]
-    flags = FLAGS[name]
     typed = typed_feed(feeds[name], name)
     if spec.references_supplier:
         if suppliers is None:
             raise ValueError(f"{name} needs the stored suppliers to check supplier ids")
-        known = suppliers.select("supplier_id", F.lit(True).alias("_known"))
+        known = suppliers.selectExpr("supplier_id", "true AS _known")
         typed = typed.join(known, "supplier_id", "left")
-    checks: list[Column] = []
-    for column in spec.required:
-        checks.append(_problem("missing", column, missing(F.col(f"raw_{column}"))))
-    for column in spec.columns:
-        if column in spec.parsed:
-            checks.append(
-                _problem("unparsable", column, F.col(flags[column]) == F.lit(False), value=F.col(f"raw_{column}"))
-            )
-    for column in spec.columns:
-        if column in spec.limits:
-            checks.append(
-                _problem(
-                    "too_long",
-                    column,
-                    F.col(flags[column]) == F.lit(False),
-                    length=F.char_length(F.col(f"raw_{column}")),
-                )
-            )
-    if spec.references_supplier:
-        checks.append(
-            _problem("unknown_supplier", "supplier_id", F.col("supplier_id").isNotNull() & F.col("_known").isNull())
-        )
-    problems = F.filter(F.array(*[c.cast(PROBLEM_TYPE) for c in checks]), lambda p: p.isNotNull())
-    supplier = F.col("supplier_id") if "supplier_id" in spec.columns else F.lit(None).cast("bigint")
-    return typed.select(
-        F.lit(name).alias("table_name"),
+    problems = f"filter(array({', '.join(problem_checks(name))}), p -> p IS NOT NULL)"
+    supplier = "supplier_id" if "supplier_id" in spec.columns else "CAST(NULL AS BIGINT)"
+    return typed.selectExpr(
+        f"'{name}' AS table_name",
         "batch_no",
         "line_no",
         "received_at",
-        supplier.alias("supplier_id"),
-        problems.alias("problems"),
+        f"{supplier} AS supplier_id",
+        f"{problems} AS problems",
     )
 
 

@@ -9,8 +9,7 @@ its flag false.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from furrow.functions.parse import parse_flag, strict_date, strict_decimal
 from furrow.functions.text import missing_to_null, stored_text
@@ -31,8 +30,10 @@ FLAGS: dict[str, dict[str, str]] = {
 }
 
 
-def _typed_column(name: str, column: str, raw: Column) -> tuple[Column, Column | None]:
+def _typed_column(name: str, column: str) -> tuple[str, str | None]:
+    """SQL of a column's stored value and of its flag (None for unchecked columns)."""
     spec = FEEDS[name]
+    raw = f"`{column}`"
     if column in spec.limits:
         return stored_text(raw, spec.limits[column])
     if column in DATE_COLUMNS:
@@ -46,6 +47,28 @@ def _typed_column(name: str, column: str, raw: Column) -> tuple[Column, Column |
     return raw, None
 
 
+def typed_columns(name: str) -> list[str]:
+    """The ``selectExpr`` list that types one feed (see ``typed_feed``)."""
+    spec = FEEDS[name]
+    flags = FLAGS[name]
+    out = ["batch_no", "line_no", "received_at"]
+    valid = []
+    flag_exprs = []
+    for column in spec.columns:
+        value, flag = _typed_column(name, column)
+        out.append(f"{value} AS {column}")
+        out.append(f"`{column}` AS raw_{column}")
+        if column in spec.required:
+            valid.append(f"({value}) IS NOT NULL")
+        if flag is not None:
+            flag_exprs.append(f"{flag} AS {flags[column]}")
+            if column in spec.required:
+                valid.append(f"coalesce({flag}, false)")
+            else:
+                valid.append(f"coalesce({flag}, true)")
+    return [*out, *flag_exprs, f"({' AND '.join(valid)}) AS valid"]
+
+
 def typed_feed(feed: DataFrame, name: str) -> DataFrame:
     """All typing results of a feed: arrival columns, typed values, raw text, flags.
 
@@ -54,22 +77,7 @@ def typed_feed(feed: DataFrame, name: str) -> DataFrame:
     ``valid`` (every required value present and every flag true or, for an
     optional column, null).  Supplier existence is not checked here.
     """
-    spec = FEEDS[name]
-    flags = FLAGS[name]
-    out = [F.col("batch_no"), F.col("line_no"), F.col("received_at")]
-    valid = F.lit(True)
-    flag_cols = []
-    for column in spec.columns:
-        raw = F.col(column)
-        value, flag = _typed_column(name, column, raw)
-        out.append(value.alias(column))
-        out.append(raw.alias(f"raw_{column}"))
-        if column in spec.required:
-            valid = valid & value.isNotNull()
-        if flag is not None:
-            flag_cols.append(flag.alias(flags[column]))
-            valid = valid & F.coalesce(flag, F.lit(True))
-    return feed.select(*out, *flag_cols, valid.alias("valid"))
+    return feed.selectExpr(*typed_columns(name))
 
 
 def conform(feed: DataFrame, name: str) -> DataFrame:

@@ -30,10 +30,8 @@ def first_arrival(
     make the choice ambiguous.
     """
     carried = [c for c in (*arrival, *payload) if c not in keys]
-    first = F.min(F.struct(*[F.col(c) for c in carried])).alias("_first")
-    return df.groupBy(*keys).agg(first).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in carried]
-    )
+    first = F.expr(f"min(struct({', '.join(carried)}))").alias("_first")
+    return df.groupBy(*keys).agg(first).selectExpr(*keys, "_first.*")
 
 
 def new_rows(

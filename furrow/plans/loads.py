@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.parse import strict_integer
 from furrow.operators.checks import all_line_problems, refused_lines
 from furrow.operators.first_wins import new_rows
 from furrow.operators.ids import assign_ids
@@ -207,14 +208,6 @@ def incremental_load(
 
 # --- a short list of records supplied with a job ------------------------------------
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-
-
-def _strict_bigint(text: F.Column) -> F.Column:
-    t = F.trim(text)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-
-
 def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
     """Listed order records as one more delivery after every file of ``feed``.
 
@@ -227,14 +220,14 @@ def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str,
         [(i + 1, *r) for i, r in enumerate(rows)],
         "line_no bigint, order_id string, supplier_id string, order_date string, total_price string",
     )
-    return listed.select(
-        _strict_bigint(F.col("order_id")).alias("order_id"),
-        _strict_bigint(F.col("supplier_id")).alias("supplier_id"),
+    return listed.selectExpr(
+        f"{strict_integer('order_id')} AS order_id",
+        f"{strict_integer('supplier_id')} AS supplier_id",
         "order_date",
         "total_price",
-        F.lit(next_batch).cast("int").alias("batch_no"),
+        f"CAST({next_batch} AS INT) AS batch_no",
         "line_no",
-        F.current_timestamp().alias("received_at"),
+        "current_timestamp() AS received_at",
     )
 
 

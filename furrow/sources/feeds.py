@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 SUPPLIERS = "farm_registry"
 ORDERS = "order_feed"
@@ -94,9 +95,24 @@ FEEDS: dict[str, FeedSpec] = {
 LOAD_ORDER = (SUPPLIERS, ORDERS, TARGETS, CERTS, HARVESTS)
 
 
+# Column types as delivered: ids are integers, everything else is text.
+_ID_COLUMNS = {"supplier_id", "order_id"}
+_ARRIVAL_FIELDS = [
+    StructField("batch_no", IntegerType()),
+    StructField("line_no", LongType()),
+    StructField("received_at", TimestampType()),
+]
+
+
+def feed_schema(name: str) -> StructType:
+    """The declared layout of a feed: its data columns, then the arrival columns."""
+    data = [StructField(c, LongType() if c in _ID_COLUMNS else StringType()) for c in FEEDS[name].columns]
+    return StructType(data + _ARRIVAL_FIELDS)
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    """Read one feed table (``<feeds_dir>/<name>.parquet``)."""
-    return spark.read.parquet(os.path.join(feeds_dir, f"{name}.parquet"))
+    """Read one feed table (``<feeds_dir>/<name>.parquet``) under its declared schema."""
+    return spark.read.schema(feed_schema(name)).parquet(os.path.join(feeds_dir, f"{name}.parquet"))
 
 
 class Feeds:

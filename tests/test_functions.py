@@ -38,14 +38,13 @@ def test_amounts_round_half_away_and_reject_other_layouts(spark):
         "12\n": None,
     }
     df = one_column(spark, list(cases))
-    text = missing_to_null(F.col("v"))
-    got = dict(df.select("v", strict_decimal(text, 12).alias("d")).collect())
+    got = dict(df.select("v", F.expr(strict_decimal(missing_to_null("v"), 12)).alias("d")).collect())
     assert got == cases
 
 
 def test_amount_limit_depends_on_precision(spark):
     df = one_column(spark, ["99999999.99", "99999999.995", "123456789.00"])
-    got = [r[0] for r in df.select(strict_decimal(F.col("v"), 10)).collect()]
+    got = [r[0] for r in df.select(F.expr(strict_decimal("v", 10))).collect()]
     assert got == [Decimal("99999999.99"), None, None]
 
 
@@ -60,22 +59,22 @@ def test_dates_are_strict_iso_calendar_days(spark):
         "2025-1-05": None,
     }
     df = one_column(spark, list(cases))
-    got = dict(df.select("v", strict_date(F.col("v")).alias("d")).collect())
+    got = dict(df.select("v", F.expr(strict_date("v")).alias("d")).collect())
     assert got == cases
 
 
 def test_flags_separate_missing_from_invalid(spark):
     df = one_column(spark, ["", None, "   ", "2025-01-01", "bad"])
-    text = missing_to_null(F.col("v"))
-    rows = df.select(parse_flag(text, strict_date(text))).collect()
+    text = missing_to_null("v")
+    rows = df.select(F.expr(parse_flag(text, strict_date(text)))).collect()
     assert [r[0] for r in rows] == [None, None, False, True, False]
 
 
 def test_stored_text_cuts_only_trailing_space_excess(spark):
     name = "A" * 255
     df = one_column(spark, [name + "    ", "B" * 256, "", "   ", " x ", "C" * 250 + " " * 10])
-    value, ok = stored_text(F.col("v"), 255)
-    rows = df.select(value.alias("value"), ok.alias("ok")).collect()
+    value, ok = stored_text("v", 255)
+    rows = df.select(F.expr(value).alias("value"), F.expr(ok).alias("ok")).collect()
     assert (rows[0]["value"], rows[0]["ok"]) == (name, True)
     assert (rows[1]["value"], rows[1]["ok"]) == ("B" * 256, False)
     assert (rows[2]["value"], rows[2]["ok"]) == (None, None)
@@ -86,8 +85,8 @@ def test_stored_text_cuts_only_trailing_space_excess(spark):
 
 def test_lengths_count_characters_not_bytes(spark):
     df = one_column(spark, ["Ферма" * 51, "Ферма" * 52])
-    _, ok = stored_text(F.col("v"), 255)
-    assert [r[0] for r in df.select(ok).collect()] == [True, False]
+    _, ok = stored_text("v", 255)
+    assert [r[0] for r in df.select(F.expr(ok)).collect()] == [True, False]
 
 
 @pytest.mark.parametrize(
