@@ -23,15 +23,25 @@ def first_arrival(
     keys: Sequence[str],
     payload: Sequence[str],
     arrival: Sequence[str] = ARRIVAL,
+    where: str | None = None,
 ) -> DataFrame:
     """One row per key value: ``keys``, ``arrival`` and ``payload`` of the earliest row.
 
     Rows with equal arrival position are copies of one line, so ties cannot
-    make the choice ambiguous.
+    make the choice ambiguous.  With ``where`` (a boolean column), only rows
+    where it is true compete, and keys without such a row are absent; the
+    condition is applied inside the aggregate, so the columns it depends on
+    are computed once, in the projection below it.
     """
     carried = [c for c in (*arrival, *payload) if c not in keys]
-    first = F.expr(f"min(struct({', '.join(carried)}))").alias("_first")
-    return df.groupBy(*keys).agg(first).selectExpr(*keys, "_first.*")
+    row = f"struct({', '.join(carried)})"
+    if where:
+        row = f"CASE WHEN {where} THEN {row} END"
+    first = F.expr(f"min({row})").alias("_first")
+    winners = df.groupBy(*keys).agg(first)
+    if where:
+        winners = winners.filter("_first IS NOT NULL")
+    return winners.selectExpr(*keys, "_first.*")
 
 
 def new_rows(

@@ -36,8 +36,8 @@ def valid_lines(feeds: Feeds, name: str) -> DataFrame:
 
 def supplier_winners(feeds: Feeds) -> DataFrame:
     """First valid register line per supplier id, with its arrival position."""
-    lines = valid_lines(feeds, SUPPLIERS)
-    return first_arrival(lines, ["supplier_id"], ["farm_name", "region", "received_at"])
+    lines = typed_feed(feeds[SUPPLIERS], SUPPLIERS)
+    return first_arrival(lines, ["supplier_id"], ["farm_name", "region", "received_at"], where="valid")
 
 
 def accepted_suppliers(feeds: Feeds) -> DataFrame:
@@ -64,11 +64,12 @@ def order_winners(feeds: Feeds, suppliers: DataFrame | None = None) -> DataFrame
     total_price, received_at, region, farm_name.
     """
     suppliers = accepted_suppliers(feeds) if suppliers is None else suppliers
-    lines = with_known_supplier(valid_lines(feeds, ORDERS), suppliers)
+    lines = with_known_supplier(typed_feed(feeds[ORDERS], ORDERS), suppliers)
     return first_arrival(
         lines,
         ["order_id"],
         ["supplier_id", "order_date", "total_price", "received_at", "region", "farm_name"],
+        where="valid",
     )
 
 
@@ -77,8 +78,8 @@ def accepted_orders(feeds: Feeds) -> DataFrame:
 
 
 def target_winners(feeds: Feeds) -> DataFrame:
-    lines = valid_lines(feeds, TARGETS)
-    return first_arrival(lines, ["region", "quarter"], ["target_amount", "received_at"])
+    lines = typed_feed(feeds[TARGETS], TARGETS)
+    return first_arrival(lines, ["region", "quarter"], ["target_amount", "received_at"], where="valid")
 
 
 def accepted_targets(feeds: Feeds) -> DataFrame:

@@ -122,9 +122,16 @@ class Feeds:
     which is how a job runs on a later delivery, a cleaned copy or a test batch.
     """
 
-    def __init__(self, spark: SparkSession, feeds_dir: str | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds_dir: str | None = None,
+        min_partitions: int | None = None,
+        **frames: DataFrame,
+    ):
         self.spark = spark
         self.feeds_dir = feeds_dir
+        self.min_partitions = min_partitions
         unknown = set(frames) - set(FEEDS)
         if unknown:
             raise ValueError(f"unknown feeds: {sorted(unknown)}")
@@ -134,10 +141,25 @@ class Feeds:
         if name not in self._frames:
             if self.feeds_dir is None:
                 raise KeyError(f"feed {name} was not given and no feeds folder is set")
-            self._frames[name] = read_feed(self.spark, self.feeds_dir, name)
+            self._frames[name] = spread(read_feed(self.spark, self.feeds_dir, name), self.min_partitions)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Feeds":
         merged = {k: v for k, v in self._frames.items()}
         merged.update(frames)
-        return Feeds(self.spark, self.feeds_dir, **merged)
+        return Feeds(self.spark, self.feeds_dir, self.min_partitions, **merged)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large feed arrives as many files and row groups and is read in
+    parallel as it is; only a small feed held in one or two row groups would
+    leave most cores idle while its lines are typed.  The partition count is
+    known from planning alone (no data is read), and the extra shuffle is
+    paid only below the floor, where the input is small by definition.
+    """
+    floor = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= floor:
+        return df
+    return df.repartition(floor)
