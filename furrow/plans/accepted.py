@@ -37,7 +37,7 @@ def valid_lines(feeds: Feeds, name: str) -> DataFrame:
 def supplier_winners(feeds: Feeds) -> DataFrame:
     """First valid register line per supplier id, with its arrival position."""
     lines = typed_feed(feeds[SUPPLIERS], SUPPLIERS)
-    return first_arrival(lines, ["supplier_id"], ["farm_name", "region", "received_at"], where="valid")
+    return first_arrival(lines, ["supplier_id"], ["farm_name", "region"], where="valid")
 
 
 def accepted_suppliers(feeds: Feeds) -> DataFrame:
@@ -57,18 +57,21 @@ def with_known_supplier(lines: DataFrame, suppliers: DataFrame, columns=("region
     return lines.join(side, "supplier_id", "inner")
 
 
-def order_winners(feeds: Feeds, suppliers: DataFrame | None = None) -> DataFrame:
+def order_winners(feeds: Feeds, suppliers: DataFrame | None = None, with_receipt: bool = False) -> DataFrame:
     """Accepted orders with their winning line and supplier attributes.
 
     Columns: order_id, batch_no, line_no, supplier_id, order_date,
-    total_price, received_at, region, farm_name.
+    total_price, region, farm_name, and received_at with ``with_receipt``.
+    Fields inside the winner struct cannot be pruned later, so the receipt
+    time is only carried (and read) when asked for.
     """
     suppliers = accepted_suppliers(feeds) if suppliers is None else suppliers
     lines = with_known_supplier(typed_feed(feeds[ORDERS], ORDERS), suppliers)
+    receipt = ["received_at"] if with_receipt else []
     return first_arrival(
         lines,
         ["order_id"],
-        ["supplier_id", "order_date", "total_price", "received_at", "region", "farm_name"],
+        ["supplier_id", "order_date", "total_price", *receipt, "region", "farm_name"],
         where="valid",
     )
 
@@ -79,7 +82,7 @@ def accepted_orders(feeds: Feeds) -> DataFrame:
 
 def target_winners(feeds: Feeds) -> DataFrame:
     lines = typed_feed(feeds[TARGETS], TARGETS)
-    return first_arrival(lines, ["region", "quarter"], ["target_amount", "received_at"], where="valid")
+    return first_arrival(lines, ["region", "quarter"], ["target_amount"], where="valid")
 
 
 def accepted_targets(feeds: Feeds) -> DataFrame:

@@ -131,7 +131,7 @@ def batch_intake_summary(feeds: Feeds) -> DataFrame:
 
 def late_order_lines(feeds: Feeds) -> DataFrame:
     """Per quarter and region: accepted orders, how many arrived after the quarter closed, their revenue."""
-    orders = acc.order_winners(feeds).withColumn("quarter", quarter_label(F.col("order_date")))
+    orders = acc.order_winners(feeds, with_receipt=True).withColumn("quarter", quarter_label(F.col("order_date")))
     late = utc_date(F.col("received_at")) > label_end(F.col("quarter"))
     zero = F.lit(0).cast("decimal(12,2)")
     return orders.groupBy("quarter", "region").agg(
