@@ -218,7 +218,7 @@ GROUP BY c.table_name, c.rule, c.column_name"""
 )
 
 
-def _rejected_union() -> str:
+def rejected_union_sql() -> str:
     parts = []
     for feed, cte in (
         ("farm_registry", "typed_suppliers"),
@@ -236,7 +236,7 @@ def _rejected_union() -> str:
 
 
 REJECTED_ROWS_SQL = statement(
-    ", lines AS (" + _rejected_union() + ")\n"
+    ", lines AS (" + rejected_union_sql() + ")\n"
     "SELECT DISTINCT table_name, batch_no, line_no, reason, column_name, received_at FROM lines WHERE refused"
 )
 SKIPPED_CONFLICTS_SQL = statement(
@@ -257,7 +257,7 @@ SELECT 'target_feed', l.batch_no, l.line_no, w.batch_no, w.line_no, l.target_amo
   WHERE l.valid AND (l.batch_no, l.line_no) <> (w.batch_no, w.line_no))"""
 )
 BATCH_INTAKE_SUMMARY_SQL = statement(
-    ", lines AS (" + _rejected_union() + "),\n"
+    ", lines AS (" + rejected_union_sql() + "),\n"
     """per_batch AS (SELECT table_name, batch_no, count(*) AS rows, count(*) FILTER (WHERE refused) AS rejected_rows
                FROM lines GROUP BY table_name, batch_no),
 stored AS (

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.csvtext import amount_text, csv_line
+from furrow.plans.reference_sql import percent_sql, statement
 from furrow.plans.reports import regional_performance, top_suppliers
 from furrow.sources.csv_files import CSV_OPTIONS
 
@@ -124,3 +125,21 @@ def regional_performance_csv(spark: SparkSession, orders: DataFrame, targets: Da
 def top_suppliers_csv(spark: SparkSession, orders: DataFrame, quarter: str, path: str) -> DataFrame:
     _single_report(spark, top_lines(top_suppliers(orders, quarter)), TOP_HEADER, path)
     return read_back(spark, path, ["region", "farm_name", "total_revenue", "regional_rank"])
+
+
+# Reference statements (DuckDB) of the exported data lines, used by the tests.
+REGIONAL_PERFORMANCE_CSV_SQL = statement(
+    f""", rev AS (SELECT region, CAST(sum(total_price) AS DECIMAL(22,2)) AS actual_revenue
+             FROM ord WHERE order_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY region)
+SELECT r.region, CAST(r.actual_revenue AS VARCHAR) AS actual_revenue, CAST(t.target_amount AS VARCHAR) AS target_amount,
+       CAST({percent_sql('r.actual_revenue', 't.target_amount')} AS VARCHAR) AS percent_of_target
+FROM rev r JOIN tgt t ON t.region = r.region AND t.quarter = '2025-Q4'"""
+)
+TOP_SUPPLIERS_CSV_SQL = statement(
+    """, rs AS (SELECT supplier_id, region, farm_name, CAST(sum(total_price) AS DECIMAL(22,2)) AS total_revenue
+           FROM ord WHERE order_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+           GROUP BY supplier_id, region, farm_name),
+rk AS (SELECT *, rank() OVER (PARTITION BY region ORDER BY total_revenue DESC) AS regional_rank FROM rs)
+SELECT region, farm_name, CAST(total_revenue AS VARCHAR) AS total_revenue, CAST(regional_rank AS VARCHAR) AS regional_rank
+FROM rk WHERE regional_rank <= 3"""
+)

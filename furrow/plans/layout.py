@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.quarters import quarter_label
+from furrow.plans.reference_sql import statement
 from furrow.plans.reports import supplier_quarter_revenue
 from furrow.sources.store import Store
 
@@ -43,3 +44,16 @@ def quarter_partitions(store: Store) -> DataFrame:
 def write_supplier_quarter_revenue(store: Store, order_facts: DataFrame) -> DataFrame:
     store.replace(SUPPLIER_QUARTER_REVENUE, supplier_quarter_revenue(order_facts))
     return store.spark.read.parquet(store.path(SUPPLIER_QUARTER_REVENUE))
+
+
+# Reference statements (DuckDB) of the stored layouts' contents, used by the tests.
+ORDERS_BY_QUARTER_LAYOUT_SQL = statement(
+    """SELECT quarter, count(*) AS order_count, CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue,
+       min(order_date) AS first_date, max(order_date) AS last_date
+FROM ordq GROUP BY quarter"""
+)
+SUPPLIER_QUARTER_REVENUE_SQL = statement(
+    """SELECT supplier_id, quarter, region, farm_name, CAST(sum(total_price) AS DECIMAL(22,2)) AS total_revenue,
+       count(*) AS order_count
+FROM ordq GROUP BY supplier_id, quarter, region, farm_name"""
+)

@@ -28,6 +28,8 @@ from furrow.operators.first_wins import new_rows
 from furrow.operators.ids import assign_ids
 from furrow.plans import accepted as acc
 from furrow.plans import audit
+from furrow.plans.audit import rejected_union_sql
+from furrow.plans.reference_sql import statement
 from furrow.sources.feeds import CERTS, FEEDS, HARVESTS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 from furrow.sources.store import SCHEMAS, Store
 
@@ -249,3 +251,30 @@ def load_manual_orders(
     refused = refused_lines(feeds.replace(**{ORDERS: delivery}), store.read("suppliers"), names=(ORDERS,))
     store.append("rejected_rows", refused)
     return store.read("orders")
+
+
+# Reference statements (DuckDB) of the load summaries, used by the tests.
+_PER_TABLE = ", lines AS (" + rejected_union_sql() + "),\n" + """
+per_feed AS (SELECT table_name AS feed, count(*) AS rows, count(*) FILTER (WHERE refused) AS rejected_rows
+             FROM lines GROUP BY table_name),
+stored AS (
+  SELECT 'farm_registry' AS feed, 'suppliers' AS table_name, (SELECT count(*) FROM sup) AS accepted_rows
+  UNION ALL SELECT 'order_feed', 'orders', (SELECT count(*) FROM ord)
+  UNION ALL SELECT 'target_feed', 'sales_targets', (SELECT count(*) FROM tgt)
+  UNION ALL SELECT 'cert_feed', 'certifications',
+    (SELECT count(*) FROM typed_certs WHERE valid AND supplier_id IN (SELECT supplier_id FROM sup))
+  UNION ALL SELECT 'harvest_feed', 'harvest_log',
+    (SELECT count(*) FROM typed_harvests WHERE valid AND supplier_id IN (SELECT supplier_id FROM sup)))
+"""
+QUARANTINE_LOAD_SQL = statement(
+    _PER_TABLE
+    + """SELECT s.table_name, s.accepted_rows, p.rejected_rows, p.rows - s.accepted_rows - p.rejected_rows AS skipped_rows
+FROM stored s JOIN per_feed p USING (feed)"""
+)
+FULL_LOAD_SQL = statement(
+    _PER_TABLE
+    + """, any_refused AS (SELECT count(*) FILTER (WHERE refused) > 0 AS rejected FROM lines)
+SELECT s.table_name, CASE WHEN a.rejected THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN a.rejected THEN 0 ELSE s.accepted_rows END AS rows_written
+FROM stored s, any_refused a"""
+)

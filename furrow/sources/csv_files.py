@@ -52,4 +52,17 @@ def read_delivery_files(
         .csv(path)
     )
     keep = [batch_col] if batch_col else []
-    return raw.select(*keep, *[missing_to_null(F.col(c)).alias(c) for c in columns])
+    return raw.selectExpr(*keep, *[f"{missing_to_null(f'`{c}`')} AS {c}" for c in columns])
+
+
+# Reference statements (DuckDB) of what reading the written delivery files gives back.
+ORDER_FILE_ROUNDTRIP_SQL = """
+SELECT batch_no, CAST(order_id AS VARCHAR) AS order_id, CAST(supplier_id AS VARCHAR) AS supplier_id,
+       nullif(order_date, '') AS order_date, nullif(total_price, '') AS total_price
+FROM order_feed
+"""
+REGISTRY_FILE_ROUNDTRIP_SQL = """
+SELECT batch_no, CAST(supplier_id AS VARCHAR) AS supplier_id, nullif(farm_name, '') AS farm_name,
+       nullif(region, '') AS region
+FROM farm_registry
+"""
