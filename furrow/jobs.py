@@ -171,6 +171,13 @@ def active_suppliers_approx(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rep.active_suppliers_approx(order_facts(Feeds(spark, feeds_dir)))
 
 
+def harvest_volume_by_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Kilograms harvested per quarter, region and crop, from the accepted harvest log."""
+    feeds = Feeds(spark, feeds_dir)
+    kept = acc.with_known_supplier(acc.valid_lines(feeds, HARVESTS), acc.accepted_suppliers(feeds), columns=("region",))
+    return rep.harvest_volume_by_quarter(kept)
+
+
 def order_value_quantiles(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
     return rep.order_value_quantiles(order_facts(Feeds(spark, feeds_dir)), quarter)
 

@@ -101,8 +101,8 @@ def refused_lines(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataF
     lines = all_line_problems(feeds, suppliers, names).filter(F.size("problems") > 0)
     first = lines.select(
         *LINE,
-        F.col("problems")[0]["rule"].alias("reason"),
-        F.col("problems")[0]["column_name"].alias("column_name"),
+        F.expr("get(problems, 0).rule").alias("reason"),
+        F.expr("get(problems, 0).column_name").alias("column_name"),
         "received_at",
     )
     return first.dropDuplicates(LINE)

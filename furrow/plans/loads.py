@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,34 +98,51 @@ def quarantine_load(
             store.log_finished(run_id, table, store.count(table))
         if on_table_written:
             on_table_written(table)
-    if "rejected_rows" not in done:
-        refused = refused_lines(feeds, store.read("suppliers"))
-        store.replace("rejected_rows", refused)
-        store.log_finished(run_id, "rejected_rows", store.count("rejected_rows"))
-    return load_summary(spark, feeds, store)
+    # One pass over the feeds gives both the reject table and the summary;
+    # it is kept (memory, then disk) only for the rest of this load.
+    lines = line_outcomes(feeds, store.read("suppliers")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if "rejected_rows" not in done:
+            refused = lines.filter("refused").dropDuplicates(["table_name", "batch_no", "line_no"])
+            store.replace("rejected_rows", refused)
+            store.log_finished(run_id, "rejected_rows", store.count("rejected_rows"))
+        return summarize(spark, lines, store)
+    finally:
+        lines.unpersist()
+
+
+def line_outcomes(feeds: Feeds, suppliers: DataFrame) -> DataFrame:
+    """Per feed row: its line, whether it is refused, and the first reason."""
+    return all_line_problems(feeds, suppliers).selectExpr(
+        "table_name",
+        "batch_no",
+        "line_no",
+        "size(problems) > 0 AS refused",
+        "get(problems, 0).rule AS reason",
+        "get(problems, 0).column_name AS column_name",
+        "received_at",
+    )
 
 
-def load_summary(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
+def summarize(spark: SparkSession, lines: DataFrame, store: Store) -> DataFrame:
     """Accepted (stored), rejected and skipped feed rows per stored table."""
-    lines = all_line_problems(feeds, store.read("suppliers"))
     per_feed = lines.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.size("problems") > 0).alias("rejected_rows")
-    )
-    stored = spark.createDataFrame(
-        [(name, store.count(TABLE_OF[name])) for name in LOAD_ORDER], "table_name string, accepted_rows bigint"
-    )
-    table_names = spark.createDataFrame(list(TABLE_OF.items()), "feed string, stored string")
-    out = (
-        per_feed.join(stored, "table_name")
-        .join(table_names, per_feed["table_name"] == table_names["feed"])
-        .select(
-            F.col("stored").alias("table_name"),
-            "accepted_rows",
-            "rejected_rows",
-            (F.col("rows") - F.col("accepted_rows") - F.col("rejected_rows")).alias("skipped_rows"),
-        )
+        F.count(F.lit(1)).alias("rows"), F.count_if("refused").alias("rejected_rows")
+    ).collect()
+    rows = []
+    for r in per_feed:
+        accepted = store.count(TABLE_OF[r["table_name"]])
+        rows.append((TABLE_OF[r["table_name"]], accepted, r["rejected_rows"], r["rows"] - accepted - r["rejected_rows"]))
+    order = {TABLE_OF[n]: i for i, n in enumerate(LOAD_ORDER)}
+    rows.sort(key=lambda r: order[r[0]])
+    return spark.createDataFrame(
+        rows, "table_name string, accepted_rows bigint, rejected_rows bigint, skipped_rows bigint"
     )
-    return out
+
+
+def load_summary(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
+    """Accepted (stored), rejected and skipped feed rows per stored table."""
+    return summarize(spark, line_outcomes(feeds, store.read("suppliers")), store)
 
 
 # --- later deliveries -------------------------------------------------------------

@@ -220,6 +220,20 @@ def order_value_quantiles(orders: DataFrame, quarter: str, accuracy: int = 10000
     )
 
 
+def harvest_volume_by_quarter(harvests: DataFrame) -> DataFrame:
+    """Harvested kilograms and harvest count per calendar quarter, region and crop.
+
+    ``harvests`` are the rows of the harvest log (every logged harvest counts)
+    with their supplier's region; crops are grouped by their stored text, so
+    spellings that differ in case or spacing stay apart, as the log keeps them.
+    """
+    return (
+        harvests.withColumn("quarter", quarter_label(F.col("harvest_date")))
+        .groupBy("quarter", "region", "crop_type")
+        .agg(F.count(F.lit(1)).alias("harvests"), F.sum("quantity_kg").alias("quantity_kg"))
+    )
+
+
 # Reference statements (DuckDB) for the default quarter, used by the tests.
 _Q = "2025-Q4"
 _IN_Q = quarter_window(_Q)
@@ -318,3 +332,9 @@ SELECT rr.region, rr.region_revenue, sr.supplier_revenue,
        CAST(rr.region_revenue - sr.supplier_revenue AS DECIMAL(23,2)) AS difference
 FROM rr JOIN sr USING (region) LEFT JOIN tgt t ON t.region = rr.region AND t.quarter = '{_Q}'"""
 )
+HARVEST_VOLUME_BY_QUARTER_SQL = statement(
+    """, kept AS (SELECT h.*, s.region FROM typed_harvests h JOIN sup s ON h.supplier_id = s.supplier_id WHERE h.valid)
+SELECT strftime(harvest_date, '%Y') || '-Q' || CAST(quarter(harvest_date) AS VARCHAR) AS quarter, region, crop_type,
+       count(*) AS harvests, CAST(sum(quantity_kg) AS DECIMAL(20,2)) AS quantity_kg
+FROM kept GROUP BY ALL"""
+)
