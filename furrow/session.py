@@ -23,19 +23,3 @@ def build_session(master: str | None = None, app: str = "furrow", **conf: str) -
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for cut lineage, as the cluster names it.
-
-    Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context); the library never invents a machine-local folder.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
