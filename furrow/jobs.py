@@ -234,52 +234,58 @@ def revenue_restatement(
 # Each load job writes to ``store`` (a folder); by default a folder in the
 # session's warehouse, one per feeds folder.
 
-def _store(spark: SparkSession, feeds_dir: str, store: str | None) -> Store:
-    return Store(spark, store or default_store_root(spark, feeds_dir))
+def _store(spark: SparkSession, feeds_dir: str, store: str | None, job: str) -> Store:
+    """The given store, or this job's own folder in the default store location.
+
+    Separate default folders keep one job's rewrite from replacing files that
+    a lazily evaluated result of another job still reads.
+    """
+    return Store(spark, store or f"{default_store_root(spark, feeds_dir)}/{job}")
 
 
 def full_load(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
-    return loads.full_load(spark, Feeds(spark, feeds_dir), _store(spark, feeds_dir, store))
+    return loads.full_load(spark, Feeds(spark, feeds_dir), _store(spark, feeds_dir, store, "full_load"))
 
 
 def quarantine_load(
     spark: SparkSession, feeds_dir: str, store: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    return loads.quarantine_load(spark, Feeds(spark, feeds_dir), _store(spark, feeds_dir, store), run_id)
+    st = _store(spark, feeds_dir, store, "quarantine_load")
+    return loads.quarantine_load(spark, Feeds(spark, feeds_dir), st, run_id)
 
 
 def incremental_order_load(
     spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
 ) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "incremental_order_load")
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, ORDERS, first_batches)
 
 
 def target_incremental_load(
     spark: SparkSession, feeds_dir: str, first_batches: int = 1, store: str | None = None
 ) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "target_incremental_load")
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, TARGETS, first_batches)
 
 
 def supplier_incremental_load(
     spark: SparkSession, feeds_dir: str, first_batches: int = 1, store: str | None = None
 ) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "supplier_incremental_load")
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, SUPPLIERS, first_batches)
 
 
 def harvest_append(
     spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
 ) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "harvest_append")
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, HARVESTS, first_batches)
 
 
 def certification_append(
     spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
 ) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "certification_append")
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, CERTS, first_batches)
 
 
@@ -291,8 +297,9 @@ def stored_order_facts(store: Store) -> DataFrame:
     return store.read("orders").join(suppliers, "supplier_id")
 
 
-def _loaded_store(spark: SparkSession, feeds_dir: str, store: str | None) -> Store:
-    st = _store(spark, feeds_dir, store)
+def _loaded_store(spark: SparkSession, feeds_dir: str, store: str | None, job: str) -> Store:
+    """A store holding the five tables, loaded row by row from the feeds if it lacks any."""
+    st = _store(spark, feeds_dir, store, job)
     if not all(st.exists(t) for t in STORED_TABLES):
         loads.quarantine_load(spark, Feeds(spark, feeds_dir), st)
     return st
@@ -306,7 +313,7 @@ def quarterly_report_export(
     store: str | None = None,
 ) -> DataFrame:
     """Both reports on the stored tables, exported as one two-section CSV file."""
-    st = _loaded_store(spark, feeds_dir, store)
+    st = _loaded_store(spark, feeds_dir, store, "quarterly_report_export")
     path = output_path or f"{st.root}/exports/quarterly_report"
     return export.quarterly_report_export(spark, stored_order_facts(st), st.read("sales_targets"), quarter, path)
 
@@ -315,7 +322,7 @@ def regional_performance_csv(
     spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, output_path: str | None = None
 ) -> DataFrame:
     feeds = Feeds(spark, feeds_dir)
-    path = output_path or f"{default_store_root(spark, feeds_dir)}/exports/regional_performance"
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/regional_performance_csv/export"
     return export.regional_performance_csv(spark, order_facts(feeds), acc.accepted_targets(feeds), quarter, path)
 
 
@@ -323,31 +330,31 @@ def top_suppliers_csv(
     spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, output_path: str | None = None
 ) -> DataFrame:
     feeds = Feeds(spark, feeds_dir)
-    path = output_path or f"{default_store_root(spark, feeds_dir)}/exports/top_suppliers"
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/top_suppliers_csv/export"
     return export.top_suppliers_csv(spark, order_facts(feeds), quarter, path)
 
 
 def order_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the order feed as CSV delivery folders and read them back as text."""
     columns = ["order_id", "supplier_id", "order_date", "total_price"]
-    path = output_path or f"{default_store_root(spark, feeds_dir)}/deliveries/{ORDERS}"
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/order_file_roundtrip/{ORDERS}"
     csv_files.write_delivery_files(Feeds(spark, feeds_dir)[ORDERS], path, columns)
     return csv_files.read_delivery_files(spark, path, columns)
 
 
 def registry_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
     columns = ["supplier_id", "farm_name", "region"]
-    path = output_path or f"{default_store_root(spark, feeds_dir)}/deliveries/{SUPPLIERS}"
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/registry_file_roundtrip/{SUPPLIERS}"
     csv_files.write_delivery_files(Feeds(spark, feeds_dir)[SUPPLIERS], path, columns)
     return csv_files.read_delivery_files(spark, path, columns)
 
 
 def orders_by_quarter_layout(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "orders_by_quarter_layout")
     layout.write_orders_by_quarter(st, acc.accepted_orders(Feeds(spark, feeds_dir)))
     return layout.quarter_partitions(st)
 
 
 def supplier_quarter_revenue(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
-    st = _store(spark, feeds_dir, store)
+    st = _store(spark, feeds_dir, store, "supplier_quarter_revenue")
     return layout.write_supplier_quarter_revenue(st, order_facts(Feeds(spark, feeds_dir)))
