@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +92,29 @@ def quarantine_load(
     """
     run_id = run_id or run_fingerprint(feeds)
     done = store.finished(run_id)
-    for name in LOAD_ORDER:
+    parent, children = LOAD_ORDER[0], LOAD_ORDER[1:]
+    if TABLE_OF[parent] not in done:
+        store.replace(TABLE_OF[parent], stored_form(feeds, parent, store.read("suppliers")))
+        store.log_finished(run_id, TABLE_OF[parent], store.count(TABLE_OF[parent]))
+    if on_table_written:
+        on_table_written(TABLE_OF[parent])
+
+    def write_child(name: str) -> int:
         table = TABLE_OF[name]
-        if table not in done:
-            store.replace(table, stored_form(feeds, name, store.read("suppliers")))
-            store.log_finished(run_id, table, store.count(table))
-        if on_table_written:
-            on_table_written(table)
+        store.replace(table, stored_form(feeds, name, store.read("suppliers")))
+        return store.count(table)
+
+    # The child tables depend only on the stored suppliers, so their write
+    # jobs run side by side; they are logged in load order as they finish.
+    todo = [n for n in children if TABLE_OF[n] not in done]
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        pending = {n: pool.submit(write_child, n) for n in todo}
+        for name in children:
+            table = TABLE_OF[name]
+            if name in pending:
+                store.log_finished(run_id, table, pending[name].result())
+            if on_table_written:
+                on_table_written(table)
     # One pass over the feeds gives both the reject table and the summary;
     # it is kept (memory, then disk) only for the rest of this load.
     lines = line_outcomes(feeds, store.read("suppliers")).persist(StorageLevel.MEMORY_AND_DISK)
