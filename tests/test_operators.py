@@ -80,3 +80,20 @@ def test_top_k_keeps_all_ties_at_the_cut(spark):
     )
     got = sorted((r["id"], r["rank"]) for r in top_k(df, "g", "m", 3).collect())
     assert got == [(1, 1), (2, 2), (3, 3), (4, 3), (6, 1)]
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    rnd = random.Random(11)
+    rows = []
+    for line in range(1, 3001):
+        key = 7 if line % 3 == 0 else rnd.randint(100, 400)
+        rows.append((1 + line % 4, line, key, rnd.randint(1, 9)))
+    df = spark.createDataFrame(rows, "batch_no int, line_no bigint, k int, v int").repartition(9)
+    want = {}
+    for b, line, k, v in sorted(rows):
+        want.setdefault(k, (b, line, v))
+    winners = first_arrival(df, ["k"], ["v"], where="v > 0")
+    assert "partial_min" in winners._jdf.queryExecution().toString()
+    assert {r["k"]: (r["batch_no"], r["line_no"], r["v"]) for r in winners.collect()} == want
+    ids = sorted(r["id"] for r in assign_ids(df.filter("k = 7"), "id", block=50).collect())
+    assert ids == list(range(1, 1001))
