@@ -24,7 +24,6 @@ from furrow.functions.text import missing
 from furrow.operators.conform import FLAGS, typed_feed
 from furrow.sources.feeds import FEEDS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 
-RULES = ("missing", "unparsable", "too_long", "unknown_supplier")
 LINE = ["table_name", "batch_no", "line_no"]
 
 

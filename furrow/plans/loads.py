@@ -157,10 +157,6 @@ def summarize(spark: SparkSession, lines: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def load_summary(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
-    """Accepted (stored), rejected and skipped feed rows per stored table."""
-    return summarize(spark, line_outcomes(feeds, store.read("suppliers")), store)
-
 
 # --- later deliveries -------------------------------------------------------------
 
