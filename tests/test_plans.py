@@ -44,3 +44,13 @@ def test_one_quarter_reads_one_partition(spark, scratch, small_dir):
     assert "PartitionFilters: [isnotnull(quarter" in text and "2025-Q4" in text
     want = jobs.orders_in_period(spark, small_dir).count()
     assert q.count() == want
+
+
+def test_small_scans_are_spread_only_below_the_floor(spark, small_dir):
+    from furrow.sources.feeds import Feeds
+
+    kept = Feeds(spark, small_dir, min_partitions=1)["order_feed"]
+    assert "RoundRobinPartitioning" not in kept._jdf.queryExecution().toString()
+    spread = Feeds(spark, small_dir, min_partitions=64)["order_feed"]
+    assert "RoundRobinPartitioning(64)" in spread._jdf.queryExecution().toString()
+    assert spread.count() == kept.count()
