@@ -170,10 +170,12 @@ def similar_documents(
 
     chosen = texts.join(able.withColumnRenamed("id", "own"), F.col("id").eqNullSafe(F.col("own")))
     chosen = _with_shingles(chosen.select("key", "text"), "text", words).filter("key = found_key")
+    chosen = stored(chosen.select("key", "shingles"))
     members = chosen.select("key", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
-    members = stored(members.distinct())
-    frequency = members.groupBy("shingle").agg(F.count("*").alias("frequency")).filter("frequency > 1")
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
+    frequency = members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("key").alias("low"), F.max("key").alias("high"))
+    frequency = frequency.filter("low != high").select("shingle", "frequency")
+    # Rows that repeat an id can bring a set twice; collect_set counts its shingles once.
+    ordered = F.sort_array(F.collect_set(F.struct("frequency", "shingle")))
     shared = members.join(frequency, "shingle").groupBy("key", "n").agg(ordered.alias("by_frequency"))
     shared = stored(shared.withColumn("shared", F.col("by_frequency.shingle")))
     index = stored(_index(shared, percent))
