@@ -14,6 +14,8 @@ Sets that cannot have a partner never reach the index: too many of their shingle
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,8 @@ from furrow.llm.words import NON_BLANK, mix, shingles_of, text_pieces, words_of
 
 #: Share of all shingles, chosen by hash, that is counted to find sets without partners. Any share is exact.
 COUNTED_SHARE = 0.3
+#: Size of the bit map of documents that may have a partner: 2 MB at any size of the data.
+FILTER_BITS = 24
 
 
 def _sets(column: pa.Array, size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -81,13 +85,34 @@ def _summaries(documents: DataFrame, text: str, size: int, share: float) -> Data
     return add_columns(documents, [text], summarise, fields)
 
 
-def _with_shingles(documents: DataFrame, text: str, size: int) -> DataFrame:
-    def collect(column: pa.Array) -> list[pa.Array]:
-        values, counts = _sets(column, size)
-        return [pa.array(_keys(values, counts)), _long_lists(values, counts)]
+def _place(id: str) -> Column:
+    return F.pmod(F.xxhash64(id), F.lit(1 << FILTER_BITS))
+
 
-    fields = [T.StructField("found_key", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))]
-    return add_columns(documents, [text], collect, fields)
+def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``key`` and ``shingles`` of the documents (``id``, ``text``) that ``wanted`` has, with its ``id`` and ``key``.
+
+    A bit map of the wanted ids, of fixed size, spares most other texts the way through the shuffle.
+    """
+    places = wanted.select(_place("id").cast("int").alias("place")).distinct().toArrow().column("place").to_numpy()
+    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
+    bits[places] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(2).to_numpy()
+            own = np.flatnonzero(shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
+            some = batch.take(pa.array(own))
+            values, counts = _sets(some.column(1), size)
+            columns = [some.column(0), pa.array(_keys(values, counts)), _long_lists(values, counts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "shingles"])
+
+    kind = documents.schema["id"].dataType.simpleString()
+    placed = documents.select("id", "text", _place("id").alias("place"))
+    found = placed.mapInArrow(collect, f"id {kind}, key long, shingles array<long>")
+    same = found["id"].eqNullSafe(wanted["id"]) & (found["key"] == wanted["key"])
+    return found.join(wanted, same, "left_semi").select("key", "shingles")
 
 
 def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
@@ -168,9 +193,7 @@ def similar_documents(
     sets = filled.groupBy("key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
     able = sets.join(lone, "key", "left").filter(f"coalesce(lone, 0) <= n * {100 - percent} div 100").select("key", "id")
 
-    chosen = texts.join(able.withColumnRenamed("id", "own"), F.col("id").eqNullSafe(F.col("own")))
-    chosen = _with_shingles(chosen.select("key", "text"), "text", words).filter("key = found_key")
-    chosen = stored(chosen.select("key", "shingles"))
+    chosen = stored(_shingles_of(texts, stored(able), words))
     members = chosen.select("key", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     frequency = members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("key").alias("low"), F.max("key").alias("high"))
     frequency = frequency.filter("low != high").select("shingle", "frequency")
