@@ -115,6 +115,13 @@ def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFram
     return found.join(wanted, same, "left_semi").select("key", "shingles")
 
 
+def _with_partners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Those of ``sets`` that may be similar to another: not too many of their ``shingles`` occur in no other set."""
+    lone = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last")).filter("key = last")
+    lone = lone.groupBy("key").agg(F.count("*").alias("lone"))
+    return sets.join(lone, "key", "left").filter(f"coalesce(lone, 0) <= n * {100 - percent} div 100").drop("lone")
+
+
 def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
     """Whether so many common shingles make sets of ``n`` and ``m`` similar: 100 * common >= percent * union."""
     return common * (100 + percent) >= (n + m) * percent
@@ -187,14 +194,12 @@ def similar_documents(
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     rows = stored(_summaries(texts, "text", words, share).drop("text"))
     filled = rows.filter("n_shingles > 0")
-    lone = filled.select("key", F.explode("counted").alias("shingle")).groupBy("shingle")
-    lone = lone.agg(F.min("key").alias("key"), F.max("key").alias("last")).filter("key = last")
-    lone = lone.groupBy("key").agg(F.count("*").alias("lone"))
     sets = filled.groupBy("key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    able = sets.join(lone, "key", "left").filter(f"coalesce(lone, 0) <= n * {100 - percent} div 100").select("key", "id")
-
+    able = _with_partners(sets, filled.select("key", F.explode("counted").alias("shingle")), percent).select("key", "id")
     chosen = stored(_shingles_of(texts, stored(able), words))
-    members = chosen.select("key", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    chosen = chosen.withColumn("n", F.size("shingles").cast("long"))
+    chosen = stored(_with_partners(chosen, chosen.select("key", F.explode("shingles").alias("shingle")), percent))
+    members = chosen.select("key", "n", F.explode("shingles").alias("shingle"))
     frequency = members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("key").alias("low"), F.max("key").alias("high"))
     frequency = frequency.filter("low != high").select("shingle", "frequency")
     # Rows that repeat an id can bring a set twice; collect_set counts its shingles once.
