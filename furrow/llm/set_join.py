@@ -62,27 +62,29 @@ def _keys(values: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def _summaries(documents: DataFrame, text: str, size: int, share: float) -> DataFrame:
-    """Adds ``key``, ``n_shingles`` and ``counted``, the shingles of the share that is counted."""
-    limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
+def _summaries(documents: DataFrame, text: str, size: int) -> DataFrame:
+    """Adds ``key`` and ``n_shingles``."""
 
     def summarise(column: pa.Array) -> list[pa.Array]:
         values, counts = _sets(column, size)
-        chosen = [v <= limit for v in values]
-        rows = [np.repeat(np.arange(len(n)), n) for n in counts]
-        some = [np.bincount(r[c], minlength=len(n)) for r, c, n in zip(rows, chosen, counts, strict=True)]
-        return [
-            pa.array(_keys(values, counts)),
-            pa.array(np.concatenate(counts).astype(np.int64) if counts else [], pa.int64()),
-            _long_lists([v[c] for v, c in zip(values, chosen, strict=True)], some),
-        ]
-
-    fields = [
-        T.StructField("key", T.LongType()),
-        T.StructField("n_shingles", T.LongType()),
-        T.StructField("counted", T.ArrayType(T.LongType())),
-    ]
-    return add_columns(documents, [text], summarise, fields)
+        return [pa.array(_keys(values, counts)), pa.array(np.concatenate(counts).astype(np.int64) if counts else [], pa.int64())]
+
+    return add_columns(documents, [text], summarise, [T.StructField("key", T.LongType()), T.StructField("n_shingles", T.LongType())])
+
+
+def _some_shingles(documents: DataFrame, text: str, size: int, share: float) -> DataFrame:
+    """A row (``key``, ``shingle``) for each shingle of the share of all that is counted."""
+    limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = _sets(batch.column(0), size)
+            for piece, (value, n) in enumerate(zip(values, counts, strict=True)):
+                own = value <= limit
+                key = np.repeat(_keys(values[piece : piece + 1], [n]), n)[own]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(value[own].view(np.int64))], names=["key", "shingle"])
+
+    return documents.select(text).mapInArrow(choose, "key long, shingle long")
 
 
 def _place(id: str) -> Column:
@@ -115,10 +117,14 @@ def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFram
     return found.join(wanted, same, "left_semi").select("key", "shingles")
 
 
-def _with_partners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Those of ``sets`` that may be similar to another: not too many of their ``shingles`` occur in no other set."""
-    lone = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last")).filter("key = last")
-    lone = lone.groupBy("key").agg(F.count("*").alias("lone"))
+def _frequencies(shingles: DataFrame) -> DataFrame:
+    """How often each shingle occurs, and the lowest and highest key of its sets."""
+    return shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("key").alias("low"), F.max("key").alias("high"))
+
+
+def _with_partners(sets: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame:
+    """Those of ``sets`` that may be similar to another: not too many of their shingles occur in no other set."""
+    lone = frequencies.filter("low = high").groupBy(F.col("low").alias("key")).agg(F.sum(F.least("frequency", F.lit(1))).alias("lone"))
     return sets.join(lone, "key", "left").filter(f"coalesce(lone, 0) <= n * {100 - percent} div 100").drop("lone")
 
 
@@ -192,19 +198,17 @@ def similar_documents(
     and names a group only when all its members have none.
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    rows = stored(_summaries(texts, "text", words, share).drop("text"))
+    rows = stored(_summaries(texts, "text", words).drop("text"))
     filled = rows.filter("n_shingles > 0")
     sets = filled.groupBy("key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    able = _with_partners(sets, filled.select("key", F.explode("counted").alias("shingle")), percent).select("key", "id")
+    able = _with_partners(sets, _frequencies(_some_shingles(texts, "text", words, share)), percent).select("key", "id")
     chosen = stored(_shingles_of(texts, stored(able), words))
     chosen = chosen.withColumn("n", F.size("shingles").cast("long"))
-    chosen = stored(_with_partners(chosen, chosen.select("key", F.explode("shingles").alias("shingle")), percent))
-    members = chosen.select("key", "n", F.explode("shingles").alias("shingle"))
-    frequency = members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("key").alias("low"), F.max("key").alias("high"))
-    frequency = frequency.filter("low != high").select("shingle", "frequency")
+    frequencies = _frequencies(chosen.select("key", F.explode("shingles").alias("shingle")))
+    members = _with_partners(chosen, frequencies, percent).select("key", "n", F.explode("shingles").alias("shingle"))
     # Rows that repeat an id can bring a set twice; collect_set counts its shingles once.
     ordered = F.sort_array(F.collect_set(F.struct("frequency", "shingle")))
-    shared = members.join(frequency, "shingle").groupBy("key", "n").agg(ordered.alias("by_frequency"))
+    shared = members.join(frequencies.filter("low != high"), "shingle").groupBy("key", "n").agg(ordered.alias("by_frequency"))
     shared = stored(shared.withColumn("shared", F.col("by_frequency.shingle")))
     index = stored(_index(shared, percent))
 
