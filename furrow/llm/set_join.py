@@ -145,9 +145,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _index(sets: DataFrame, percent: int) -> DataFrame:
     """Index lists: for each set the shared shingles among its first few, with how many shingles are left from there."""
     first = F.expr(f"n - (n * {percent} + 99) div 100 + 1 - (n - size(shared))").cast("int")
-    listed = F.slice("by_frequency", 1, F.greatest(first, F.lit(0)))
-    rows = sets.select("key", "n", F.size("shared").alias("n_shared"), F.posexplode(listed).alias("at", "entry"))
-    return rows.select("key", "n", (F.col("n_shared") - F.col("at")).cast("long").alias("rest"), "entry.shingle")
+    listed = F.slice("shared", 1, F.greatest(first, F.lit(0)))
+    rows = sets.select("key", "n", F.size("shared").alias("n_shared"), F.posexplode(listed).alias("at", "shingle"))
+    return rows.select("key", "n", (F.col("n_shared") - F.col("at")).cast("long").alias("rest"), "shingle")
 
 
 def _leader_pairs(index: DataFrame, percent: int) -> DataFrame:
@@ -208,8 +208,8 @@ def similar_documents(
     members = _with_partners(chosen, frequencies, percent).select("key", "n", F.explode("shingles").alias("shingle"))
     # Rows that repeat an id can bring a set twice; collect_set counts its shingles once.
     ordered = F.sort_array(F.collect_set(F.struct("frequency", "shingle")))
-    shared = members.join(frequencies.filter("low != high"), "shingle").groupBy("key", "n").agg(ordered.alias("by_frequency"))
-    shared = stored(shared.withColumn("shared", F.col("by_frequency.shingle")))
+    shared = members.join(frequencies.filter("low != high"), "shingle").groupBy("key", "n").agg(ordered.alias("ordered"))
+    shared = stored(shared.select("key", "n", F.col("ordered.shingle").alias("shared")))
     index = stored(_index(shared, percent))
 
     links = stored(_similar(_leader_pairs(index, percent), shared, percent))
