@@ -201,7 +201,9 @@ def similar_documents(
     rows = stored(_summaries(texts, "text", words).drop("text"))
     filled = rows.filter("n_shingles > 0")
     sets = filled.groupBy("key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    able = _with_partners(sets, _frequencies(_some_shingles(texts, "text", words, share)), percent).select("key", "id")
+    # For this first screening it is enough to know the lowest and highest set of each shingle.
+    counted = _some_shingles(texts, "text", words, share).groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    able = _with_partners(sets, counted.withColumn("frequency", F.lit(1)), percent).select("key", "id")
     chosen = stored(_shingles_of(texts, stored(able), words))
     chosen = chosen.withColumn("n", F.size("shingles").cast("long"))
     frequencies = _frequencies(chosen.select("key", F.explode("shingles").alias("shingle")))
