@@ -1,8 +1,7 @@
 """Comma-separated text built with column expressions.
 
 Used where the exact dialect matters (display exports with CR LF line ends):
-a field holding a comma, double quote, line break or a leading or trailing
-space is enclosed in double quotes, with inner quotes doubled.  Null becomes
+a field holding a comma, double quote or line break is enclosed in double quotes, with inner quotes doubled.  Null becomes
 an empty field.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEEDS_QUOTES = r'[,"\r\n]|^ | $'
+_NEEDS_QUOTES = r'[,"\r\n]'
 
 
 def csv_field(c: Column) -> Column:

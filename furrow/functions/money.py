@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def percent_of(actual: Column, target: Column) -> Column:
     rem = num - q * den
     hundredths = F.when(rem * 2 >= den, q + 1).otherwise(q)
     sign = F.signum(actual) * F.signum(target)
-    pct = (F.when(sign < 0, -hundredths).otherwise(hundredths) * F.lit(0.01)).cast("decimal(20,2)")
+    pct = (F.when(sign < 0, -hundredths).otherwise(hundredths) * F.lit(Decimal("0.01"))).cast("decimal(20,2)")
     return F.when(
         target == 0,
         F.raise_error(F.lit("target_amount is zero for a region with orders")).cast("decimal(20,2)"),

@@ -298,9 +298,9 @@ def stored_order_facts(store: Store) -> DataFrame:
 
 
 def _loaded_store(spark: SparkSession, feeds_dir: str, store: str | None, job: str) -> Store:
-    """A store holding the five tables, loaded row by row from the feeds if it lacks any."""
+    """The caller's store, loaded from the feeds if it lacks a table; without one, a store loaded anew."""
     st = _store(spark, feeds_dir, store, job)
-    if not all(st.exists(t) for t in STORED_TABLES):
+    if store is None or not all(st.exists(t) for t in STORED_TABLES):
         loads.quarantine_load(spark, Feeds(spark, feeds_dir), st)
     return st
 

@@ -16,7 +16,7 @@ exactly what a reader of the store sees.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -69,12 +69,6 @@ def full_load(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint")
 
 
-def run_fingerprint(feeds: Feeds) -> str:
-    """A run id derived from the feed files, so an unchanged input reruns as the same run."""
-    files = sorted(f for name in LOAD_ORDER for f in feeds[name].inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-
-
 def quarantine_load(
     spark: SparkSession,
     feeds: Feeds,
@@ -85,13 +79,13 @@ def quarantine_load(
     """Row-level load into the five tables plus the reject table.
 
     Returns (table_name, accepted_rows, rejected_rows, skipped_rows) per
-    stored table.  Calling it again with the ``run_id`` of a run that stopped
-    keeps the tables that run finished and rewrites the rest; tables are
+    stored table.  Every table is rewritten, unless the latest run stopped part
+    way and is resumed by its explicit ``run_id``.  That keeps the tables that run finished and rewrites the rest; tables are
     deterministic functions of the feeds, so the result equals one
     uninterrupted run, generated ids included.
     """
-    run_id = run_id or run_fingerprint(feeds)
-    done = store.finished(run_id)
+    run_id = run_id or uuid.uuid4().hex
+    done = store.finished(run_id, last="rejected_rows")
     parent, children = LOAD_ORDER[0], LOAD_ORDER[1:]
     if TABLE_OF[parent] not in done:
         store.replace(TABLE_OF[parent], stored_form(feeds, parent, store.read("suppliers")))

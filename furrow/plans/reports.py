@@ -147,7 +147,7 @@ def orders_with_targets(orders: DataFrame, targets: DataFrame, quarter: str) ->
 
 def targets_without_revenue(orders: DataFrame, targets: DataFrame, quarter: str) -> DataFrame:
     """Targets of ``quarter`` whose region has no order in it."""
-    active = in_quarter(orders, quarter).select("region")
+    active = in_quarter(orders, quarter).select("region").distinct()
     return (
         targets_for(targets, quarter)
         .join(active, "region", "left_anti")

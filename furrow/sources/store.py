@@ -126,7 +126,10 @@ class Store:
         row = [(run_id, table, int(rows), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.append("_load_log", self.spark.createDataFrame(row, SCHEMAS["_load_log"]))
 
-    def finished(self, run_id: str) -> dict[str, int]:
-        """Tables whose write finished in run ``run_id``, with the rows written."""
-        log = self.read("_load_log").filter(F.col("run_id") == run_id)
+    def finished(self, run_id: str, last: str) -> dict[str, int]:
+        """Tables already written, with their rows, if ``run_id`` is the latest run and stopped before table ``last``."""
+        log = self.read("_load_log")
+        ended = log.filter((F.col("run_id") != run_id) | (F.col("table_name") == last)).agg(F.max("finished_at")).first()[0]
+        log = log.filter(F.col("run_id") == run_id)
+        log = log if ended is None else log.filter(F.col("finished_at") > F.lit(ended))
         return {r["table_name"]: r["rows_written"] for r in log.select("table_name", "rows_written").collect()}

@@ -148,4 +148,9 @@ def test_csv_fields_are_quoted_only_when_needed(spark):
         [("plain", 'say "hi"', "a,b", " lead", "trail ", None, "Ферма")], "a string, b string, c string, d string, e string, f string, g string"
     )
     line = df.select(csv_line(*[F.col(c) for c in df.columns])).first()[0]
-    assert line == 'plain,"say ""hi""","a,b"," lead","trail ",,Ферма'
+    assert line == 'plain,"say ""hi""","a,b", lead,trail ,,Ферма'
+
+
+def test_percentages_of_very_large_amounts_are_exact(spark):
+    amounts = spark.createDataFrame([(Decimal("1234567890123.67"), Decimal("1.00"))], "a decimal(17,2), t decimal(12,2)")
+    assert amounts.select(percent_of(F.col("a"), F.col("t"))).first()[0] == Decimal("123456789012367.00")

@@ -37,7 +37,7 @@ def table(store, name):
 
 
 def test_clean_batch_loads_and_bad_batch_changes_nothing(spark, store):
-    feeds = base_feeds(spark, harvest_feed=feed(spark, "harvest_feed", [(1, "Apples", "1200.50", "2025-10-10")] * 2))
+    feeds = base_feeds(spark, harvest_feed=feed(spark, "harvest_feed", [(1, "Quinces", "73.25", "2024-05-03")] * 2))
     result = {r["table_name"]: (r["status"], r["rows_written"]) for r in loads.full_load(spark, feeds, store).collect()}
     assert result == {
         "suppliers": ("loaded", 11),
@@ -111,9 +111,9 @@ def test_targets_insert_only_new_pairs(spark, store):
 
 
 def test_appends_continue_ids_without_deduplication(spark, store):
-    feeds = base_feeds(spark, harvest_feed=feed(spark, "harvest_feed", [(1, "Wool", "5.00", "2025-11-20")]))
+    feeds = base_feeds(spark, harvest_feed=feed(spark, "harvest_feed", [(1, "Fennel", "41.75", "2024-06-11")]))
     loads.full_load(spark, feeds, store)
-    again = feed(spark, "harvest_feed", [(2, "Oranges", "800.00", "2025-10-15", 2, 1)] * 2)
+    again = feed(spark, "harvest_feed", [(2, "Sorrel", "12.50", "2024-07-02", 2, 1)] * 2)
     loads.append_numbered(store, feeds, "harvest_feed", again)
     assert [(r[0], r[1]) for r in store.read("harvest_log").orderBy("harvest_id").collect()] == [(1, 1), (2, 2), (3, 2)]
 
@@ -205,3 +205,15 @@ def test_checks_report_every_fault(spark):
     first = {(r["table_name"], r["line_no"]): (r["reason"], r["column_name"]) for r in audit.rejected_rows(faults).collect()}
     assert first[("order_feed", 2)] == ("unparsable", "total_price")
     assert first[("harvest_feed", 1)] == ("unparsable", "quantity_kg")
+
+
+def test_a_load_without_a_run_to_resume_rewrites_every_table(spark, store):
+    first = base_feeds(spark)
+    more = base_feeds(spark, order_feed=feed(spark, "order_feed", [*ORDERS, (990, 1, "2024-02-03", "6.40")]))
+    loads.quarantine_load(spark, first, store)
+    before = store.count("orders")
+    loads.quarantine_load(spark, more, store)
+    assert store.count("orders") == before + 1
+    for run, feeds, rows in (("a", first, before), ("b", more, before + 1), ("a", first, before)):
+        loads.quarantine_load(spark, feeds, store, run_id=run)
+        assert store.count("orders") == rows
