@@ -57,27 +57,28 @@ def with_known_supplier(lines: DataFrame, suppliers: DataFrame, columns=("region
     return lines.join(side, "supplier_id", "inner")
 
 
-def order_winners(feeds: Feeds, suppliers: DataFrame | None = None, with_receipt: bool = False) -> DataFrame:
-    """Accepted orders with their winning line and supplier attributes.
-
-    Columns: order_id, batch_no, line_no, supplier_id, order_date,
-    total_price, region, farm_name, and received_at with ``with_receipt``.
+def order_winners(
+    feeds: Feeds, suppliers: DataFrame | None = None, with_receipt: bool = False, columns=("region", "farm_name")
+) -> DataFrame:
+    """Accepted orders with their winning line and the given supplier columns.
+
+    Has order_id, batch_no, line_no, supplier_id, order_date, total_price,
+    the supplier columns, and received_at with ``with_receipt``.  Supplier
+    text is joined to the winners, so it stays out of the shuffle of all lines.
     Fields inside the winner struct cannot be pruned later, so the receipt
     time is only carried (and read) when asked for.
     """
     suppliers = accepted_suppliers(feeds) if suppliers is None else suppliers
-    lines = with_known_supplier(typed_feed(feeds[ORDERS], ORDERS), suppliers)
+    lines = with_known_supplier(typed_feed(feeds[ORDERS], ORDERS), suppliers, columns=())
     receipt = ["received_at"] if with_receipt else []
-    return first_arrival(
-        lines,
-        ["order_id"],
-        ["supplier_id", "order_date", "total_price", *receipt, "region", "farm_name"],
-        where="valid",
+    winners = first_arrival(
+        lines, ["order_id"], ["supplier_id", "order_date", "total_price", *receipt], where="valid"
     )
+    return with_known_supplier(winners, suppliers, columns) if columns else winners
 
 
 def accepted_orders(feeds: Feeds) -> DataFrame:
-    return order_winners(feeds).select(*ORDER_COLUMNS)
+    return order_winners(feeds, columns=()).select(*ORDER_COLUMNS)
 
 
 def target_winners(feeds: Feeds) -> DataFrame:

@@ -22,8 +22,8 @@ SUPPLIER_QUARTER_REVENUE = "supplier_quarter_revenue"
 
 def write_orders_by_quarter(store: Store, orders: DataFrame) -> None:
     with_q = orders.withColumn("quarter", quarter_label(F.col("order_date")))
-    # Cluster rows by quarter first so each quarter folder gets few, large files.
-    store.replace(ORDERS_BY_QUARTER, with_q.repartition("quarter"), partition_by=["quarter"])
+    # Ranges of (quarter, order_id): few files for each quarter, and several tasks for a large one.
+    store.replace(ORDERS_BY_QUARTER, with_q.repartitionByRange("quarter", "order_id"), partition_by=["quarter"])
 
 
 def read_quarter(store: Store, quarter: str) -> DataFrame:

@@ -39,12 +39,12 @@ TABLE_OF = {name: FEEDS[name].table for name in LOAD_ORDER}
 FEED_OF = {table: name for name, table in TABLE_OF.items()}
 
 
-def stored_form(feeds: Feeds, name: str, suppliers: DataFrame) -> DataFrame:
-    """The stored rows of one feed, given the stored suppliers."""
+def stored_form(feeds: Feeds, name: str, suppliers: DataFrame | None) -> DataFrame:
+    """The stored rows of one feed, given the stored suppliers (not used for the suppliers themselves)."""
     if name == SUPPLIERS:
         return acc.accepted_suppliers(feeds)
     if name == ORDERS:
-        return acc.order_winners(feeds, suppliers).select(*acc.ORDER_COLUMNS)
+        return acc.order_winners(feeds, suppliers, columns=()).select(*acc.ORDER_COLUMNS)
     if name == TARGETS:
         return acc.accepted_targets(feeds)
     if name == CERTS:
@@ -54,6 +54,13 @@ def stored_form(feeds: Feeds, name: str, suppliers: DataFrame) -> DataFrame:
     raise ValueError(name)
 
 
+def rewrite(store: Store, feeds: Feeds, name: str) -> int:
+    """Replace the table of one feed by its stored form; returns the number of rows."""
+    suppliers = None if name == SUPPLIERS else store.read("suppliers")
+    store.replace(TABLE_OF[name], stored_form(feeds, name, suppliers))
+    return store.count(TABLE_OF[name])
+
+
 def full_load(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
     """All-or-nothing load: (table_name, status, rows_written) for the five tables."""
     gate = audit.load_gate_report(spark, feeds)
@@ -63,9 +70,7 @@ def full_load(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
         rows = [(TABLE_OF[n], "rejected", 0) for n in LOAD_ORDER]
     else:
         for name in LOAD_ORDER:
-            table = TABLE_OF[name]
-            store.replace(table, stored_form(feeds, name, store.read("suppliers")))
-            rows.append((table, "loaded", store.count(table)))
+            rows.append((TABLE_OF[name], "loaded", rewrite(store, feeds, name)))
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint")
 
 
@@ -88,21 +93,15 @@ def quarantine_load(
     done = store.finished(run_id, last="rejected_rows")
     parent, children = LOAD_ORDER[0], LOAD_ORDER[1:]
     if TABLE_OF[parent] not in done:
-        store.replace(TABLE_OF[parent], stored_form(feeds, parent, store.read("suppliers")))
-        store.log_finished(run_id, TABLE_OF[parent], store.count(TABLE_OF[parent]))
+        store.log_finished(run_id, TABLE_OF[parent], rewrite(store, feeds, parent))
     if on_table_written:
         on_table_written(TABLE_OF[parent])
 
-    def write_child(name: str) -> int:
-        table = TABLE_OF[name]
-        store.replace(table, stored_form(feeds, name, store.read("suppliers")))
-        return store.count(table)
-
     # The child tables depend only on the stored suppliers, so their write
     # jobs run side by side; they are logged in load order as they finish.
     todo = [n for n in children if TABLE_OF[n] not in done]
     with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
-        pending = {n: pool.submit(write_child, n) for n in todo}
+        pending = {n: pool.submit(rewrite, store, feeds, n) for n in todo}
         for name in children:
             table = TABLE_OF[name]
             if name in pending:
@@ -201,35 +200,25 @@ def incremental_load(
     store: Store,
     name: str,
     first_batches: int,
-    per_delivery: bool = False,
     replay_last: bool = True,
 ) -> DataFrame:
     """Build a table from deliveries ``<= first_batches``, then add the later ones in order.
 
-    Later deliveries are added in one arrival-ordered step by default, which
-    stores exactly what adding them one by one stores (the earliest arrival
-    of a key wins either way, and ids follow arrival order); ``per_delivery``
-    adds them file by file instead.  With ``replay_last`` the last delivery
-    is loaded a second time: keyed tables must not change.  Returns the
-    stored table.
+    With ``replay_last`` the last delivery is loaded a second time: keyed
+    tables must not change.  Returns the stored table.
     """
     table = TABLE_OF[name]
     feed = feeds[name]
     if name != SUPPLIERS:
         store.replace("suppliers", acc.accepted_suppliers(feeds))
     initial = feeds.replace(**{name: feed.filter(F.col("batch_no") <= first_batches)})
-    store.replace(table, stored_form(initial, name, store.read("suppliers")))
+    rewrite(store, initial, name)
     add = insert_if_absent if name in KEYED else append_numbered
-    if per_delivery:
-        later = deliveries_after(feed, first_batches)
-        for batch in later:
-            add(store, feeds, name, feed.filter(F.col("batch_no") == batch))
-        last = later[-1] if later else None
-    else:
-        add(store, feeds, name, feed.filter(F.col("batch_no") > first_batches))
-        last = feed.agg(F.max("batch_no")).first()[0]
-    if replay_last and name in KEYED and last is not None and last > first_batches:
-        add(store, feeds, name, feed.filter(F.col("batch_no") == last))
+    later = deliveries_after(feed, first_batches)
+    if replay_last and name in KEYED:
+        later += later[-1:]
+    for batch in later:
+        add(store, feeds, name, feed.filter(F.col("batch_no") == batch))
     return store.read(table)
 
 
@@ -270,7 +259,7 @@ def load_manual_orders(
     if not store.exists("suppliers"):
         store.replace("suppliers", acc.accepted_suppliers(feeds))
     if not store.exists("orders"):
-        store.replace("orders", stored_form(feeds, ORDERS, store.read("suppliers")))
+        rewrite(store, feeds, ORDERS)
     delivery = manual_delivery(spark, feeds[ORDERS], rows)
     insert_if_absent(store, feeds, ORDERS, delivery)
     refused = refused_lines(feeds.replace(**{ORDERS: delivery}), store.read("suppliers"), names=(ORDERS,))

@@ -4,9 +4,10 @@ A store is what the buyer's database was: ``suppliers``, ``orders``,
 ``sales_targets``, ``certifications``, ``harvest_log`` and the reject table
 ``rejected_rows``, each with a declared schema that holds even when a table
 is empty.  Tables are plain Parquet folders, so they can live on any shared
-file system and be read by any engine; writes go through Spark's committer,
-so a folder is either the old or the new complete table once a write job has
-committed.
+file system and be read by any engine.  Replacing a table writes a new version
+folder; readers use the newest version whose write finished, so a failed write
+leaves the earlier rows in place.  Older versions stay until storage retention
+removes them.
 
 The load log (``_load_log``) is an append-only table with one row per table
 write that finished.  A load that stopped part way is restarted by running it
@@ -20,7 +21,6 @@ import datetime as dt
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -85,38 +85,59 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self, table: str) -> list[str]:
+        """Folders of the table's complete versions, oldest first."""
+        context = self.spark.sparkContext
+        marks = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/version-*/_SUCCESS")
+        found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(mark.getPath().getParent().toString() for mark in found or [])
+
+    def exists(self, table: str) -> bool:
+        return bool(self._versions(table))
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder that holds the table's current rows."""
+        versions = self._versions(table)
+        if not versions:
+            raise LookupError(f"table {table} was never written to {self.root}")
+        return versions[-1]
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema = SCHEMAS[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def read(self, table: str) -> DataFrame:
-        """The stored table; an empty table with the declared schema if never written."""
-        try:
-            return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], SCHEMAS[table])
+        """The stored table; fails if it was never written."""
+        return self.spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+    def create_if_missing(self, table: str) -> None:
+        """Write an empty table unless there is one."""
+        if not self.exists(table):
+            self.replace(table, self.spark.createDataFrame([], SCHEMAS[table]))
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Overwrite a table with ``df`` (cast to the declared schema)."""
+        """Make ``df`` (cast to the declared schema) the table's new version."""
         out = self._conform(table, df) if table in SCHEMAS else df
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        versions = self._versions(table)
+        number = int(versions[-1].rsplit("-", 1)[1]) + 1 if versions else 1
+        writer.parquet(f"{self.root}/{table}/version-{number:08d}")
 
     def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table, which is created if missing."""
+        self.create_if_missing(table)
         self._conform(table, df).write.mode("append").parquet(self.path(table))
 
+    def write_part(self, table: str, part: str, df: DataFrame) -> None:
+        """Add rows under a name of their own; writing the same part again replaces it."""
+        self.create_if_missing(table)
+        self._conform(table, df).write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
+
+    def read_without_part(self, table: str, part: str) -> DataFrame:
+        return self.read(table).filter(~F.col("_metadata.file_path").contains(f"/{part}/"))
+
     def count(self, table: str) -> int:
         return self.read(table).count()
 
@@ -128,6 +149,8 @@ class Store:
 
     def finished(self, run_id: str, last: str) -> dict[str, int]:
         """Tables already written, with their rows, if ``run_id`` is the latest run and stopped before table ``last``."""
+        if not self.exists("_load_log"):
+            return {}
         log = self.read("_load_log")
         ended = log.filter((F.col("run_id") != run_id) | (F.col("table_name") == last)).agg(F.max("finished_at")).first()[0]
         log = log.filter(F.col("run_id") == run_id)

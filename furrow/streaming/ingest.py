@@ -1,142 +1,70 @@
-"""Streaming ingestion of delivery files into the store.
-
-Delivery files land in a folder and are read with Spark's file stream source
-(oldest first, ``maxFilesPerTrigger`` per micro-batch).  Each micro-batch is
-written by ``foreachBatch`` into a folder named after its epoch
-(``<table>/epoch=N``), replacing that folder.  Spark replays an unfinished
-epoch with the same id and the same files after a restart, so a replay
-rewrites the same folder: nothing is lost or doubled, and the stored table is
-the union of all epoch folders.
-
-* Orders: insert-if-absent.  A line is checked as the batch load checks it;
-  within a micro-batch the first arrival wins, and order ids already stored
-  by earlier epochs are skipped.  Refused lines go to a reject folder.
-* Harvests: append-only with gap-free ids.  Each epoch also records the
-  highest id it reached, so the next epoch continues from there without
-  scanning the log.
+"""Streaming ingestion of landed deliveries into the stored tables.
+
+Each micro-batch is a few whole deliveries (see ``furrow.streaming.landing``)
+and is written by ``foreachBatch``.  After a restart Spark replays an
+unfinished micro-batch with the same number and the same deliveries, and
+writing it again changes nothing:
+
+* Orders are inserted if absent, so ids that the first attempt stored are
+  skipped.  Stored files are never rewritten.
+* Harvests and refused lines are a named part of their table, which a replay
+  replaces.  Harvest ids continue above the highest id outside that part.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from furrow.operators.checks import refused_lines
-from furrow.operators.first_wins import first_arrival
 from furrow.operators.ids import assign_ids
 from furrow.plans import accepted as acc
+from furrow.plans.loads import insert_if_absent
 from furrow.sources.feeds import HARVESTS, ORDERS, Feeds
 from furrow.sources.store import SCHEMAS, Store
-
-ORDER_FILE_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("supplier_id", LongType()),
-        StructField("order_date", StringType()),
-        StructField("total_price", StringType()),
-        StructField("batch_no", IntegerType()),
-        StructField("line_no", LongType()),
-        StructField("received_at", TimestampType()),
-    ]
-)
-HARVEST_FILE_SCHEMA = StructType(
-    [
-        StructField("supplier_id", LongType()),
-        StructField("crop_type", StringType()),
-        StructField("quantity_kg", StringType()),
-        StructField("harvest_date", StringType()),
-        StructField("batch_no", IntegerType()),
-        StructField("line_no", LongType()),
-        StructField("received_at", TimestampType()),
-    ]
-)
-
-ORDERS_STREAM = "orders_stream"
-ORDER_REJECTS_STREAM = "order_rejects_stream"
-HARVESTS_STREAM = "harvest_log_stream"
-HARVEST_MARKS = "harvest_log_stream_marks"
-HARVEST_REJECTS_STREAM = "harvest_rejects_stream"
+from furrow.streaming.landing import announced_lines, announcements
 
 BatchFunction = Callable[[DataFrame, int], None]
 
 
-def delivery_stream(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Delivery files of a landing folder as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
-
-
-def _epoch_path(store: Store, table: str, epoch: int) -> str:
-    return f"{store.path(table)}/epoch={epoch}"
-
+def _part(checkpoint: str, epoch: int) -> str:
+    """A name for what one micro-batch of one stream writes."""
+    return f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{epoch}"
 
-def _earlier_epochs(store: Store, table: str, epoch: int, schema: StructType) -> DataFrame:
-    """Rows written by epochs before ``epoch`` (empty when none)."""
-    full = StructType([*schema.fields, StructField("epoch", LongType())])
-    try:
-        stored = store.spark.read.schema(full).parquet(store.path(table))
-    except Exception:
-        return store.spark.createDataFrame([], full)
-    return stored.filter(F.col("epoch") < epoch)
 
+def order_batch_writer(store: Store, landing: str, checkpoint: str) -> BatchFunction:
+    """The ``foreachBatch`` function that inserts the order lines of a micro-batch."""
 
-def stream_table(store: Store, table: str, schema: StructType) -> DataFrame:
-    """The stored table a streaming sink has built (all epochs)."""
-    return _earlier_epochs(store, table, 2**62, schema).drop("epoch")
-
-
-def order_batch_writer(store: Store) -> BatchFunction:
-    """The ``foreachBatch`` function that inserts a micro-batch of order lines."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        feeds = Feeds(spark, None, **{ORDERS: batch})
-        suppliers = store.read("suppliers")
-        lines = acc.with_known_supplier(acc.valid_lines(feeds, ORDERS), suppliers, columns=())
-        first = first_arrival(lines, ["order_id"], ["supplier_id", "order_date", "total_price"])
-        stored_ids = _earlier_epochs(store, ORDERS_STREAM, epoch, SCHEMAS["orders"]).select("order_id")
-        # Only ids of this micro-batch can conflict: semi-join first, so the
-        # stored side contributes one column of matching ids.
-        taken = stored_ids.join(first.select("order_id"), "order_id", "left_semi")
-        fresh = first.join(taken, "order_id", "left_anti").select(*SCHEMAS["orders"].fieldNames())
-        fresh.write.mode("overwrite").parquet(_epoch_path(store, ORDERS_STREAM, epoch))
-        refused = refused_lines(feeds, suppliers, names=(ORDERS,))
-        refused.write.mode("overwrite").parquet(_epoch_path(store, ORDER_REJECTS_STREAM, epoch))
+    def write(announced: DataFrame, epoch: int) -> None:
+        lines = announced_lines(announced, landing, ORDERS)
+        feeds = Feeds(store.spark, **{ORDERS: lines})
+        insert_if_absent(store, feeds, ORDERS, lines)
+        refused = refused_lines(feeds, store.read("suppliers"), names=(ORDERS,))
+        store.write_part("rejected_rows", _part(checkpoint, epoch), refused)
 
     return write
 
 
-def harvest_batch_writer(store: Store) -> BatchFunction:
-    """The ``foreachBatch`` function that appends a micro-batch of harvest lines."""
+def harvest_batch_writer(store: Store, landing: str, checkpoint: str) -> BatchFunction:
+    """The ``foreachBatch`` function that appends the harvest lines of a micro-batch."""
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        feeds = Feeds(spark, None, **{HARVESTS: batch})
+    def write(announced: DataFrame, epoch: int) -> None:
+        part = _part(checkpoint, epoch)
+        feeds = Feeds(store.spark, **{HARVESTS: announced_lines(announced, landing, HARVESTS)})
         suppliers = store.read("suppliers")
-        marks = _earlier_epochs(store, HARVEST_MARKS, epoch, StructType([StructField("max_id", LongType())]))
-        top = marks.agg(F.max("max_id")).first()[0] or 0
-        kept = acc.kept_harvests(feeds, suppliers)
-        numbered = assign_ids(kept, "harvest_id", start=top + 1).select(*SCHEMAS["harvest_log"].fieldNames())
-        numbered.write.mode("overwrite").parquet(_epoch_path(store, HARVESTS_STREAM, epoch))
-        written = spark.read.parquet(_epoch_path(store, HARVESTS_STREAM, epoch))
-        reached = written.agg(F.coalesce(F.max("harvest_id"), F.lit(top)).alias("max_id"))
-        reached.write.mode("overwrite").parquet(_epoch_path(store, HARVEST_MARKS, epoch))
-        refused = refused_lines(feeds, suppliers, names=(HARVESTS,))
-        refused.write.mode("overwrite").parquet(_epoch_path(store, HARVEST_REJECTS_STREAM, epoch))
+        top = store.read_without_part("harvest_log", part).agg(F.max("harvest_id")).first()[0] or 0
+        numbered = assign_ids(acc.kept_harvests(feeds, suppliers), "harvest_id", start=top + 1)
+        store.write_part("harvest_log", part, numbered.select(*SCHEMAS["harvest_log"].fieldNames()))
+        store.write_part("rejected_rows", part, refused_lines(feeds, suppliers, names=(HARVESTS,)))
 
     return write
 
 
-def run_to_end(stream: DataFrame, write: BatchFunction, checkpoint: str, name: str) -> StreamingQuery:
-    """Process every available file (micro-batch by micro-batch) and stop."""
+def run_to_end(stream: DataFrame, write: BatchFunction, checkpoint: str, name: str) -> None:
+    """Process everything available (micro-batch by micro-batch) and stop."""
     query = (
         stream.writeStream.queryName(name)
         .foreachBatch(write)
@@ -145,7 +73,6 @@ def run_to_end(stream: DataFrame, write: BatchFunction, checkpoint: str, name: s
         .start()
     )
     query.awaitTermination()
-    return query
 
 
 def ingest_orders(
@@ -153,22 +80,19 @@ def ingest_orders(
     landing: str,
     store: Store,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    per_trigger: int = 1,
     wrap: Callable[[BatchFunction], BatchFunction] | None = None,
 ) -> DataFrame:
-    """Ingest all landed order files; returns the stored orders table.
+    """Ingest all landed order deliveries; returns the stored orders table.
 
-    ``store`` must hold the suppliers table.  ``wrap`` may decorate the batch
-    function (for metrics or alerts).
+    ``store`` must hold the suppliers table; without it the stream fails and
+    keeps its place.  ``wrap`` may decorate the batch function (for metrics or
+    alerts).
     """
-    write = order_batch_writer(store)
-    run_to_end(
-        delivery_stream(spark, landing, ORDER_FILE_SCHEMA, files_per_trigger),
-        wrap(write) if wrap else write,
-        checkpoint,
-        "order_ingest",
-    )
-    return stream_table(store, ORDERS_STREAM, SCHEMAS["orders"])
+    store.create_if_missing("orders")
+    write = order_batch_writer(store, landing, checkpoint)
+    run_to_end(announcements(spark, landing, per_trigger), wrap(write) if wrap else write, checkpoint, "order_ingest")
+    return store.read("orders")
 
 
 def append_harvests(
@@ -176,15 +100,11 @@ def append_harvests(
     landing: str,
     store: Store,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    per_trigger: int = 1,
     wrap: Callable[[BatchFunction], BatchFunction] | None = None,
 ) -> DataFrame:
-    """Append all landed harvest files; returns the stored harvest log."""
-    write = harvest_batch_writer(store)
-    run_to_end(
-        delivery_stream(spark, landing, HARVEST_FILE_SCHEMA, files_per_trigger),
-        wrap(write) if wrap else write,
-        checkpoint,
-        "harvest_append",
-    )
-    return stream_table(store, HARVESTS_STREAM, SCHEMAS["harvest_log"])
+    """Append all landed harvest deliveries; returns the stored harvest log."""
+    store.create_if_missing("harvest_log")
+    write = harvest_batch_writer(store, landing, checkpoint)
+    run_to_end(announcements(spark, landing, per_trigger), wrap(write) if wrap else write, checkpoint, "harvest_append")
+    return store.read("harvest_log")

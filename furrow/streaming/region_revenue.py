@@ -1,13 +1,12 @@
 """Per-quarter, per-region revenue kept up to date as orders are stored.
 
-Reads the orders the ingest stream stores (each accepted order exactly once,
-see ``furrow.streaming.ingest``) as a file stream, joins the stored suppliers
-(a static table) for the region, and keeps a running ``sum`` and ``count``
-per (quarter, region) in Spark's checkpointed state store.  There is no
-watermark: a line dated in an old quarter updates that quarter whenever it
-arrives.  The state holds one row per (quarter, region), so it stays small
-however many orders stream through.  After every micro-batch the complete
-result replaces the output table.
+Reads the files of the stored orders as a stream (each order is in exactly one
+of them, see ``furrow.streaming.ingest``), joins the stored suppliers for the
+region, and keeps a running ``sum`` and ``count`` per (quarter, region) in
+Spark's checkpointed state store.  There is no watermark: a line dated in an
+old quarter updates that quarter whenever it arrives.  The state holds one row
+per (quarter, region), so it stays small however many orders stream through.
+When a load has replaced the orders table, counting starts anew on its rows.
 """
 
 from __future__ import annotations
@@ -15,50 +14,35 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from furrow.functions.quarters import quarter_label
+from furrow.plans.reports import region_quarter_revenue
 from furrow.sources.store import SCHEMAS, Store
-from furrow.streaming.ingest import ORDERS_STREAM, BatchFunction
+from furrow.streaming.ingest import BatchFunction
 
 REGION_REVENUE = "region_revenue_live"
 
 
-def running_revenue(spark: SparkSession, store: Store, files_per_trigger: int = 1) -> DataFrame:
-    schema = StructType([*SCHEMAS["orders"].fields, StructField("epoch", LongType())])
-    orders = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(store.path(ORDERS_STREAM))
-    )
-    suppliers = store.read("suppliers").select("supplier_id", "region")
-    return (
-        orders.join(suppliers, "supplier_id")
-        .withColumn("quarter", quarter_label(F.col("order_date")))
-        .groupBy("quarter", "region")
-        .agg(F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
-    )
-
-
 def track_region_revenue(
     spark: SparkSession,
     store: Store,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     wrap: Callable[[BatchFunction], BatchFunction] | None = None,
 ) -> DataFrame:
     """Run the revenue stream over everything stored so far; returns the current result."""
+    version = store.path("orders")
+    stream = spark.readStream.schema(SCHEMAS["orders"]).option("maxFilesPerTrigger", files_per_trigger)
+    orders = stream.parquet(version).join(store.read("suppliers").select("supplier_id", "region"), "supplier_id")
 
     def write(result: DataFrame, epoch: int) -> None:
-        result.write.mode("overwrite").parquet(store.path(REGION_REVENUE))
+        store.replace(REGION_REVENUE, result)
 
     query = (
-        running_revenue(spark, store, files_per_trigger)
+        region_quarter_revenue(orders)
         .writeStream.queryName("region_revenue")
         .outputMode("complete")
         .foreachBatch(wrap(write) if wrap else write)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint}/{version.rsplit('/', 1)[1]}")
         .trigger(availableNow=True)
         .start()
     )

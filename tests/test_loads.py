@@ -122,7 +122,7 @@ def test_incremental_load_equals_one_load_for_every_split(spark, store, small_di
     feeds = Feeds(spark, small_dir)
     want = sorted(tuple(r) for r in acc.accepted_targets(feeds).collect())
     for first in (0, 1, 5):
-        got = loads.incremental_load(spark, feeds, store, "target_feed", first, per_delivery=True)
+        got = loads.incremental_load(spark, feeds, store, "target_feed", first)
         assert sorted(tuple(r) for r in got.collect()) == want
 
 
@@ -152,7 +152,7 @@ def test_restart_after_a_stop_equals_one_run(spark, scratch, small_dir):
     with pytest.raises(RuntimeError):
         loads.quarantine_load(spark, feeds, stopped, run_id="b", on_table_written=stop_after_orders)
     # A half-written next table that was never logged.
-    acc.accepted_targets(feeds).limit(2).write.mode("overwrite").parquet(stopped.path("sales_targets"))
+    stopped.replace("sales_targets", acc.accepted_targets(feeds).limit(2))
     loads.quarantine_load(spark, feeds, stopped, run_id="b")
     for t in ("suppliers", "orders", "sales_targets", "certifications", "harvest_log", "rejected_rows"):
         a, b = whole.read(t), stopped.read(t)

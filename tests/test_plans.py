@@ -46,11 +46,18 @@ def test_one_quarter_reads_one_partition(spark, scratch, small_dir):
     assert q.count() == want
 
 
-def test_small_scans_are_spread_only_below_the_floor(spark, small_dir):
-    from furrow.sources.feeds import Feeds
-
-    kept = Feeds(spark, small_dir, min_partitions=1)["order_feed"]
-    assert "RoundRobinPartitioning" not in kept._jdf.queryExecution().toString()
-    spread = Feeds(spark, small_dir, min_partitions=64)["order_feed"]
-    assert "RoundRobinPartitioning(64)" in spread._jdf.queryExecution().toString()
-    assert spread.count() == kept.count()
+def test_a_large_quarter_is_written_by_several_tasks(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "large-quarter"))
+    orders = spark.range(200_000).selectExpr("id AS order_id", "1L AS supplier_id", "DATE '2025-11-03' AS order_date", "1.00BD AS total_price")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        layout.write_orders_by_quarter(store, orders)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(layout.read_quarter(store, "2025-Q4").inputFiles()) > 2
+
+
+def test_supplier_text_stays_out_of_the_order_shuffle(spark, small_dir):
+    text = jobs.accepted_orders(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    winners = next(line for line in text.splitlines() if "order_id" in line and "Aggregate" in line)
+    assert "farm_name" not in winners

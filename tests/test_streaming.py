@@ -1,17 +1,16 @@
 """Streaming ingestion survives a stop and ends equal to the batch load."""
 
-import glob
 import os
-import shutil
-import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.plans import accepted as acc
+from furrow.plans import reports as rep
 from furrow.sources.feeds import Feeds
 from furrow.sources.store import Store
 from furrow.streaming import ingest, region_revenue
-from furrow.plans import reports as rep
+from furrow.streaming.landing import land_deliveries
 
 from .builders import feed
 
@@ -31,19 +30,6 @@ ORDER_LINES = [
 ]
 
 
-def land(spark, frame, landing, stage):
-    """Write one Parquet file per delivery, oldest delivery with the oldest time."""
-    os.makedirs(landing, exist_ok=True)
-    base = time.time() - 10_000
-    for batch in sorted(r[0] for r in frame.select("batch_no").distinct().collect()):
-        out = os.path.join(stage, str(batch))
-        frame.filter(f"batch_no = {batch}").coalesce(1).write.parquet(out)
-        (part,) = glob.glob(os.path.join(out, "part-*.parquet"))
-        target = os.path.join(landing, f"delivery-{batch:03d}.parquet")
-        shutil.copyfile(part, target)
-        os.utime(target, (base + batch, base + batch))
-
-
 def stop_once_at(epoch):
     state = {"fired": False}
 
@@ -71,29 +57,45 @@ def setup(spark, scratch, request):
     store = Store(spark, os.path.join(root, "store"))
     store.replace("suppliers", acc.accepted_suppliers(feeds))
     landing = os.path.join(root, "landing")
-    land(spark, feeds["order_feed"], landing, os.path.join(root, "stage"))
+    land_deliveries(feeds["order_feed"], landing)
     return root, feeds, store, landing
 
 
-def test_order_ingest_resumes_after_a_stop(spark, setup):
+def rows(frame):
+    return sorted(map(tuple, frame.collect()))
+
+
+def test_order_ingest_and_revenue_resume_after_a_stop(spark, setup):
     root, feeds, store, landing = setup
-    checkpoint = os.path.join(root, "checkpoint")
+    checkpoint, revenue_checkpoint = os.path.join(root, "checkpoint"), os.path.join(root, "checkpoint-revenue")
     with pytest.raises(Exception):
-        ingest.ingest_orders(spark, landing, store, checkpoint, files_per_trigger=1, wrap=stop_once_at(1))
-    got = ingest.ingest_orders(spark, landing, store, checkpoint, files_per_trigger=1)
-    want = acc.accepted_orders(feeds)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    rejects = ingest.stream_table(store, ingest.ORDER_REJECTS_STREAM, store.read("rejected_rows").schema)
-    assert sorted((r["batch_no"], r["line_no"], r["reason"]) for r in rejects.collect()) == [
-        (1, 3, "unparsable"),
-        (2, 3, "unknown_supplier"),
-    ]
-    live = region_revenue.track_region_revenue(spark, store, os.path.join(root, "checkpoint-revenue"))
-    orders = acc.order_winners(feeds).select("order_id", "supplier_id", "order_date", "total_price", "region", "farm_name")
-    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, rep.region_quarter_revenue(orders).collect()))
-
-
-def test_harvest_append_keeps_ids_gap_free_across_a_stop(spark, setup):
+        ingest.ingest_orders(spark, landing, store, checkpoint, wrap=stop_once_at(1))
+    # Revenue runs while ingest is stopped, and is itself stopped, before both go on.
+    with pytest.raises(Exception):
+        region_revenue.track_region_revenue(spark, store, revenue_checkpoint, 1, wrap=stop_once_at(0))
+    region_revenue.track_region_revenue(spark, store, revenue_checkpoint, 1)
+    got = ingest.ingest_orders(spark, landing, store, checkpoint)
+    assert rows(got) == rows(acc.accepted_orders(feeds))
+    rejects = store.read("rejected_rows").select("batch_no", "line_no", "reason")
+    assert rows(rejects) == [(1, 3, "unparsable"), (2, 3, "unknown_supplier")]
+    want = rows(rep.region_quarter_revenue(acc.order_winners(feeds)))
+    assert rows(region_revenue.track_region_revenue(spark, store, revenue_checkpoint)) == want
+    # A load replaces the table: revenue is counted anew, not added to.
+    store.replace("orders", acc.accepted_orders(feeds))
+    assert rows(region_revenue.track_region_revenue(spark, store, revenue_checkpoint)) == want
+
+
+def test_order_ingest_without_suppliers_fails_and_keeps_its_place(spark, setup):
+    root, feeds, store, landing = setup
+    bare = Store(spark, os.path.join(root, "bare"))
+    checkpoint = os.path.join(root, "checkpoint")
+    with pytest.raises(Exception, match="suppliers"):
+        ingest.ingest_orders(spark, landing, bare, checkpoint)
+    bare.replace("suppliers", acc.accepted_suppliers(feeds))
+    assert rows(ingest.ingest_orders(spark, landing, bare, checkpoint)) == rows(acc.accepted_orders(feeds))
+
+
+def test_harvest_append_continues_the_stored_ids_across_a_stop(spark, setup):
     root, feeds, store, _ = setup
     harvests = feed(
         spark,
@@ -106,12 +108,20 @@ def test_harvest_append_keeps_ids_gap_free_across_a_stop(spark, setup):
             (3, "Olives", "1.005", "2024-01-03", 3, 1),
         ],
     )
-    landing = os.path.join(root, "harvest-landing")
-    land(spark, harvests, landing, os.path.join(root, "harvest-stage"))
-    checkpoint = os.path.join(root, "harvest-checkpoint")
-    with pytest.raises(Exception):
-        ingest.append_harvests(spark, landing, store, checkpoint, wrap=stop_once_at(1))
-    got = ingest.append_harvests(spark, landing, store, checkpoint)
     want = acc.accepted_harvests(feeds.replace(harvest_feed=harvests))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    assert sorted(r["harvest_id"] for r in got.collect()) == [1, 2, 3, 4]
+    store.replace("harvest_log", want.filter("harvest_id <= 2"))
+    landing, checkpoint = os.path.join(root, "harvest-landing"), os.path.join(root, "harvest-checkpoint")
+    land_deliveries(harvests.filter("batch_no > 1"), landing)
+    with pytest.raises(Exception):
+        ingest.append_harvests(spark, landing, store, checkpoint, wrap=stop_once_at(0))
+    assert rows(ingest.append_harvests(spark, landing, store, checkpoint)) == rows(want)
+
+
+def test_a_failed_write_keeps_the_earlier_rows(spark, setup):
+    _, _, store, _ = setup
+    before = rows(store.read("suppliers"))
+    with pytest.raises(Exception):
+        store.replace("suppliers", store.read("suppliers").withColumn("region", F.expr("raise_error('stopped')")))
+    assert rows(store.read("suppliers")) == before
+    with pytest.raises(LookupError):
+        store.read("orders")
