@@ -28,6 +28,9 @@ from furrow.llm.words import NON_BLANK, mix, shingles_of, text_pieces, words_of
 
 #: Share of all shingles, chosen by hash, that is counted to find sets without partners. Any share is exact.
 COUNTED_SHARE = 0.3
+#: The counting tells shingles apart by these bits, which compress better. Two that it takes for one seem shared: a set
+#: may be kept needlessly, but none is lost.
+SCREENED_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Size of the bit map of documents that may have a partner: 2 MB at any size of the data.
 FILTER_BITS = 24
 
@@ -82,7 +85,7 @@ def _some_shingles(documents: DataFrame, text: str, size: int, share: float) ->
             for piece, (value, n) in enumerate(zip(values, counts, strict=True)):
                 own = value <= limit
                 key = np.repeat(_keys(values[piece : piece + 1], [n]), n)[own]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(value[own].view(np.int64))], names=["key", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array((value[own] & SCREENED_BITS).view(np.int64))], names=["key", "shingle"])
 
     return documents.select(text).mapInArrow(choose, "key long, shingle long")
 
