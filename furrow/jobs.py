@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, export, layout, loads
+from furrow.plans import audit, certificates, export, layout, loads
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Feeds
@@ -289,6 +289,26 @@ def certification_append(
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, CERTS, first_batches)
 
 
+# --- certificates, corrections and trends ------------------------------------------
+
+def uncertified_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = Feeds(spark, feeds_dir)
+    return certificates.uncertified_orders(acc.accepted_orders(feeds), acc.kept_certifications(feeds))
+
+
+def certification_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = Feeds(spark, feeds_dir)
+    return certificates.certification_coverage(order_facts(feeds), acc.kept_certifications(feeds))
+
+
+def correction_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.correction_impact(Feeds(spark, feeds_dir))
+
+
+def supplier_revenue_trend(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
+    return rep.supplier_revenue_trend(order_facts(Feeds(spark, feeds_dir)), quarter)
+
+
 # --- exports, delivery files and layouts ------------------------------------------
 
 def stored_order_facts(store: Store) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.quarters import label_end, quarter_bounds, quarter_label, utc_date
+from furrow.operators.conform import typed_feed
 from furrow.operators.checks import LINE, all_line_problems, gate_report, refused_lines, violations
 from furrow.plans import accepted as acc
 from furrow.plans.reference_sql import check_catalog_values, first_problem, problem_rows, statement
@@ -144,15 +145,15 @@ def late_order_lines(feeds: Feeds) -> DataFrame:
 def revenue_restatement(feeds: Feeds, quarter: str, grace_days: int = 0) -> DataFrame:
     """Each region's revenue in ``quarter`` as known at close versus as known now.
 
-    At close counts only order lines received before the start (UTC) of the
+    At close counts only order lines received (UTC) up to and including the
     day ``grace_days`` after the quarter's last day, choosing orders among
     them exactly as the load does.
     """
     _, end = quarter_bounds(quarter)
-    cutoff_day = end + dt.timedelta(days=grace_days)
-    cutoff = int(dt.datetime(cutoff_day.year, cutoff_day.month, cutoff_day.day, tzinfo=dt.timezone.utc).timestamp())
+    after = end + dt.timedelta(days=grace_days + 1)
+    cutoff = int(dt.datetime(after.year, after.month, after.day, tzinfo=dt.timezone.utc).timestamp())
     suppliers = acc.accepted_suppliers(feeds)
-    early = feeds[ORDERS].filter(F.unix_seconds(F.col("received_at")) < F.lit(cutoff))
+    early = feeds[ORDERS].filter(F.col("received_at") < F.timestamp_seconds(F.lit(cutoff)))
     at_close = acc.order_winners(feeds.replace(**{ORDERS: early}), suppliers)
     now = acc.order_winners(feeds, suppliers)
 
@@ -171,6 +172,34 @@ def revenue_restatement(feeds: Feeds, quarter: str, grace_days: int = 0) -> Data
     )
 
 
+def correction_impact(feeds: Feeds) -> DataFrame:
+    """Revenue per quarter and region as stored, and as it would be if the last valid line of each order counted."""
+    suppliers = acc.accepted_suppliers(feeds)
+    lines = acc.with_known_supplier(typed_feed(feeds[ORDERS], ORDERS), suppliers, columns=())
+    line = "CASE WHEN valid THEN struct(batch_no, line_no, supplier_id, order_date, total_price) END"
+    versions = lines.groupBy("order_id").agg(F.expr(f"min({line})").alias("stored"), F.expr(f"max({line})").alias("corrected"))
+    differs = " OR ".join(f"stored.{c} != corrected.{c}" for c in ("supplier_id", "order_date", "total_price"))
+    # Two rows per order: what is stored, and what would replace it.
+    sides = versions.filter("stored IS NOT NULL").selectExpr(
+        f"stack(2, stored, true, {differs}, corrected, false, false) AS (version, is_stored, is_corrected)"
+    )
+    sides = sides.selectExpr("version.*", "is_stored", "is_corrected")
+    sides = acc.with_known_supplier(sides, suppliers, columns=("region",))
+    revenue = "CAST(coalesce(sum(total_price) FILTER (WHERE {}), 0) AS DECIMAL(22,2)) AS {}"
+    return (
+        sides.groupBy(quarter_label(F.col("order_date")).alias("quarter"), "region")
+        .agg(
+            F.expr(revenue.format("is_stored", "revenue_stored")),
+            F.expr(revenue.format("NOT is_stored", "revenue_corrected")),
+            F.count_if("is_corrected").alias("corrected_orders"),
+        )
+        .selectExpr(
+            "quarter", "region", "revenue_stored", "revenue_corrected",
+            "CAST(revenue_corrected - revenue_stored AS DECIMAL(23,2)) AS change", "corrected_orders",
+        )
+    )
+
+
 # Reference statements (DuckDB), used by the tests.
 MISSING_VALUES_SQL = statement("SELECT DISTINCT * FROM (" + problem_rows("missing") + ")")
 UNPARSABLE_VALUES_SQL = statement(
@@ -286,7 +315,7 @@ REVENUE_RESTATEMENT_SQL = statement(
     """, early AS (
   SELECT o.order_id, o.total_price, o.order_date, s.region
   FROM typed_orders o JOIN sup s ON o.supplier_id = s.supplier_id
-  WHERE o.valid AND o.received_at < TIMESTAMPTZ '2025-12-31 00:00:00+00'
+  WHERE o.valid AND o.received_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
   QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY o.batch_no, o.line_no) = 1),
 c AS (SELECT region, sum(total_price) AS v FROM early
       WHERE order_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY region),

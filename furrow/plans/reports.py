@@ -119,6 +119,33 @@ def supplier_quarter_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def supplier_revenue_trend(orders: DataFrame, quarter: str) -> DataFrame:
+    """Revenue of each supplier in ``quarter`` and the three before it, with the change from one to the next.
+
+    Every supplier with an order in that year has four rows; a quarter without orders counts as 0.00.
+    """
+    start, end = quarter_bounds(quarter)
+    last = start.year * 4 + (start.month - 1) // 3
+    labels = [f"{n // 4:04d}-Q{n % 4 + 1}" for n in range(last - 3, last + 1)]
+    first, _ = quarter_bounds(labels[0])
+    sums = [
+        f"CAST(coalesce(sum(total_price) FILTER (WHERE quarter = '{label}'), 0) AS DECIMAL(22,2)) AS q{i}"
+        for i, label in enumerate(labels)
+    ]
+    totals = (
+        with_quarter(in_period(orders, "order_date", first, end))
+        .groupBy("supplier_id", "farm_name", "region")
+        .agg(*(F.expr(s) for s in sums))
+    )
+    rows = [
+        f"'{label}', q{i}, " + (f"CAST(q{i} - q{i - 1} AS DECIMAL(23,2))" if i else "CAST(NULL AS DECIMAL(23,2))")
+        for i, label in enumerate(labels)
+    ]
+    return totals.selectExpr(
+        "supplier_id", "farm_name", "region", f"stack(4, {', '.join(rows)}) AS (quarter, total_revenue, change)"
+    )
+
+
 def regional_performance_all_quarters(orders: DataFrame, targets: DataFrame) -> DataFrame:
     """The performance report for every well-formed target quarter, tagged with it."""
     good = targets.filter(label_start(F.col("quarter")).isNotNull()).select(
