@@ -28,7 +28,7 @@ from furrow.llm.frames import add_columns
 
 MARK = "▁"
 #: Chunks and piece pairs that a worker remembers; each memory starts anew when full.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 _NEVER = float("-inf")
 _UTF8_ESCAPES = [f"<0x{b:02X}>" for b in range(256)]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text whose words are held as arrays at once; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Word characters by UTF-8 byte. Every byte of a character beyond ASCII is 0x80 or more.
 ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
