@@ -35,42 +35,33 @@ SCREENED_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 FILTER_BITS = 24
 
 
-def _sets(column: pa.Array, size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct shingles of each row, sorted within the row, and the number of them in each row, by piece."""
-    values, counts = [], []
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct shingles of each row, in pieces of bounded size.
+
+    Each piece has its first row, the shingles sorted within their rows, and the number of them in each row.
+    """
     for texts in text_pieces(column):
         code, row = shingles_of(words_of(texts, NON_BLANK), size)
         order = np.lexsort((code, row))
         code, row = code[order], row[order]
         new = np.ones(len(code), dtype=bool)
         new[1:] = (code[1:] != code[:-1]) | (row[1:] != row[:-1])
-        values.append(code[new])
-        counts.append(np.bincount(row[new], minlength=len(texts.bounds) - 1))
-    return values, counts
-
-
-def _long_lists(values: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1)
-    flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+        yield texts.first, code[new], np.bincount(row[new], minlength=len(texts.bounds) - 1)
 
 
-def _keys(values: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+def _keys(code: np.ndarray, n: np.ndarray) -> np.ndarray:
     """One 64-bit key per set: equal sets have equal keys, and others practically never."""
-    keys = []
-    for code, n in zip(values, counts, strict=True):
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(code ^ np.uint64(0x5851F42D4C957F2D)))])
-        ends = np.cumsum(n)
-        keys.append(mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(code ^ np.uint64(0x5851F42D4C957F2D)))])
+    ends = np.cumsum(n)
+    return mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
 
 
 def _summaries(documents: DataFrame, text: str, size: int) -> DataFrame:
     """Adds ``key`` and ``n_shingles``."""
 
     def summarise(column: pa.Array) -> list[pa.Array]:
-        values, counts = _sets(column, size)
-        return [pa.array(_keys(values, counts)), pa.array(np.concatenate(counts).astype(np.int64) if counts else [], pa.int64())]
+        found = [(_keys(code, n), n) for _, code, n in _sets(column, size)]
+        return [pa.array(np.concatenate([np.zeros(0, np.int64), *part])) for part in ([k for k, _ in found], [n for _, n in found])]
 
     return add_columns(documents, [text], summarise, [T.StructField("key", T.LongType()), T.StructField("n_shingles", T.LongType())])
 
@@ -81,11 +72,10 @@ def _some_shingles(documents: DataFrame, text: str, size: int, share: float) ->
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, counts = _sets(batch.column(0), size)
-            for piece, (value, n) in enumerate(zip(values, counts, strict=True)):
-                own = value <= limit
-                key = np.repeat(_keys(values[piece : piece + 1], [n]), n)[own]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array((value[own] & SCREENED_BITS).view(np.int64))], names=["key", "shingle"])
+            for _, code, n in _sets(batch.column(0), size):
+                own = code <= limit
+                key = np.repeat(_keys(code, n), n)[own]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array((code[own] & SCREENED_BITS).view(np.int64))], names=["key", "shingle"])
 
     return documents.select(text).mapInArrow(choose, "key long, shingle long")
 
@@ -109,9 +99,10 @@ def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFram
             place = batch.column(2).to_numpy()
             own = np.flatnonzero(shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
             some = batch.take(pa.array(own))
-            values, counts = _sets(some.column(1), size)
-            columns = [some.column(0), pa.array(_keys(values, counts)), _long_lists(values, counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "shingles"])
+            for first, code, n in _sets(some.column(1), size):
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(code.view(np.int64)))
+                columns = [some.column(0).slice(first, len(n)), pa.array(_keys(code, n)), lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "shingles"])
 
     kind = documents.schema["id"].dataType.simpleString()
     placed = documents.select("id", "text", _place("id").alias("place"))
