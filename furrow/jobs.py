@@ -362,6 +362,13 @@ def order_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str |
     return csv_files.read_delivery_files(spark, path, columns)
 
 
+def orders_from_files(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
+    """Orders accepted from CSV deliveries, which are first written from the order feed."""
+    path = output_path or f"{default_store_root(spark, feeds_dir)}/orders_from_files/{ORDERS}"
+    csv_files.write_feed_files(Feeds(spark, feeds_dir)[ORDERS], path, ORDERS)
+    return acc.accepted_orders(Feeds(spark, feeds_dir, order_feed=csv_files.read_feed_files(spark, path, ORDERS)))
+
+
 def registry_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
     columns = ["supplier_id", "farm_name", "region"]
     path = output_path or f"{default_store_root(spark, feeds_dir)}/registry_file_roundtrip/{SUPPLIERS}"

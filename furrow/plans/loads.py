@@ -224,47 +224,51 @@ def incremental_load(
 
 # --- a short list of records supplied with a job ------------------------------------
 
-def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Listed order records as one more delivery after every file of ``feed``.
+def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str, ...]], name: str = ORDERS) -> DataFrame:
+    """Listed records as one more delivery after every file of ``feed``.
 
-    Each record is (order_id, supplier_id, order_date, total_price) as text;
-    list position is the line number.  Ids that are not whole numbers become
-    missing, so the line is refused.
+    Each record has the data columns of the feed ``name`` as text, in file
+    order; list position is the line number.  Ids that are not whole numbers
+    become missing, so the line is refused.
     """
     next_batch = (feed.agg(F.max("batch_no")).first()[0] or 0) + 1
+    columns = FEEDS[name].columns
     listed = spark.createDataFrame(
-        [(i + 1, *r) for i, r in enumerate(rows)],
-        "line_no bigint, order_id string, supplier_id string, order_date string, total_price string",
+        [(i + 1, *r) for i, r in enumerate(rows)], ", ".join(["line_no bigint", *(f"{c} string" for c in columns)])
     )
     return listed.selectExpr(
-        f"{strict_integer('order_id')} AS order_id",
-        f"{strict_integer('supplier_id')} AS supplier_id",
-        "order_date",
-        "total_price",
+        *[f"{strict_integer(c)} AS {c}" if c in ("order_id", "supplier_id") else c for c in columns],
         f"CAST({next_batch} AS INT) AS batch_no",
         "line_no",
         "current_timestamp() AS received_at",
     )
 
 
-def load_manual_orders(
-    spark: SparkSession, feeds: Feeds, store: Store, rows: list[tuple[str, str, str, str]]
-) -> DataFrame:
-    """Load listed order records into the stored orders, insert-if-absent.
+def load_manual_rows(spark: SparkSession, feeds: Feeds, store: Store, name: str, rows: list[tuple[str, ...]]) -> DataFrame:
+    """Load listed records of the feed ``name`` into its stored table.
 
-    The orders table is (re)built from the feeds first when the store lacks
-    it.  Refused records are appended to the reject table.  Returns the
-    stored orders table.
+    Keyed tables take only new keys; harvests and certifications are appended
+    with ids that continue the stored ones.  The table is (re)built from the
+    feeds first when the store lacks it.  Refused records are appended to the
+    reject table.  Returns the stored table.
     """
     if not store.exists("suppliers"):
         store.replace("suppliers", acc.accepted_suppliers(feeds))
-    if not store.exists("orders"):
-        rewrite(store, feeds, ORDERS)
-    delivery = manual_delivery(spark, feeds[ORDERS], rows)
-    insert_if_absent(store, feeds, ORDERS, delivery)
-    refused = refused_lines(feeds.replace(**{ORDERS: delivery}), store.read("suppliers"), names=(ORDERS,))
+    if not store.exists(TABLE_OF[name]):
+        rewrite(store, feeds, name)
+    delivery = manual_delivery(spark, feeds[name], rows, name)
+    add = insert_if_absent if name in KEYED else append_numbered
+    add(store, feeds, name, delivery)
+    refused = refused_lines(feeds.replace(**{name: delivery}), store.read("suppliers"), names=(name,))
     store.append("rejected_rows", refused)
-    return store.read("orders")
+    return store.read(TABLE_OF[name])
+
+
+def load_manual_orders(
+    spark: SparkSession, feeds: Feeds, store: Store, rows: list[tuple[str, str, str, str]]
+) -> DataFrame:
+    """Load listed order records into the stored orders, insert-if-absent."""
+    return load_manual_rows(spark, feeds, store, ORDERS, rows)
 
 
 # Reference statements (DuckDB) of the load summaries, used by the tests.

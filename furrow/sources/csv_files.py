@@ -10,11 +10,13 @@ too many fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from furrow.functions.parse import strict_integer
 from furrow.functions.text import missing_to_null
+from furrow.sources.feeds import FEEDS, feed_schema
 
 CSV_OPTIONS = {
     "header": "true",
@@ -40,19 +42,46 @@ def text_schema(columns: list[str], batch_col: str | None = "batch_no") -> Struc
     return StructType(fields)
 
 
+def _delivered(spark: SparkSession, path: str, columns: list[str], batch_col: str | None = "batch_no") -> DataFrame:
+    reader = spark.read.schema(text_schema(columns, batch_col)).options(**CSV_OPTIONS)
+    return reader.option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+
+
 def read_delivery_files(
     spark: SparkSession, path: str, columns: list[str], batch_col: str | None = "batch_no"
 ) -> DataFrame:
     """Read delivery folders back with every field as text; empty fields become null."""
-    raw = (
-        spark.read.schema(text_schema(columns, batch_col))
-        .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
     keep = [batch_col] if batch_col else []
-    return raw.selectExpr(*keep, *[f"{missing_to_null(f'`{c}`')} AS {c}" for c in columns])
+    return _delivered(spark, path, columns, batch_col).selectExpr(*keep, *[f"{missing_to_null(f'`{c}`')} AS {c}" for c in columns])
+
+
+def write_feed_files(feed: DataFrame, path: str, name: str) -> None:
+    """Write a feed as delivery folders whose files, by name, hold the lines in order of arrival."""
+    arrival = ["batch_no", "line_no"]
+    ordered = feed.repartitionByRange(*arrival).sortWithinPartitions(*arrival)
+    write_delivery_files(ordered, path, list(FEEDS[name].columns))
+
+
+def read_feed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Delivery folders ``path/batch_no=N/`` as the feed ``name``, ready for every load.
+
+    Lines are numbered through the files of a delivery in order of file name. A file's modification time stands for
+    the receipt time. An id that is not a whole number becomes missing, so that the checks refuse its line.
+    """
+    # Each file is read in order by one task, so ids that rise within a task number its lines.
+    lines = _delivered(spark, path, list(FEEDS[name].columns)).select(
+        "*",
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    files = lines.groupBy("batch_no", "file").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("batch_no").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = lines.join(files, ["batch_no", "file"]).withColumn("line_no", F.expr("place - first + before + 1"))
+    layout = feed_schema(name)
+    ids = {f.name for f in layout if f.name in FEEDS[name].columns and f.dataType.typeName() == "long"}
+    return numbered.selectExpr(*[f"{strict_integer(c)} AS {c}" if c in ids else c for c in layout.fieldNames()])
 
 
 # Reference statements (DuckDB) of what reading the written delivery files gives back.

@@ -8,6 +8,7 @@ import pytest
 from furrow.operators import checks
 from furrow.plans import accepted as acc
 from furrow.plans import audit, loads
+from furrow.sources.csv_files import read_feed_files, write_feed_files
 from furrow.sources.feeds import Feeds
 from furrow.sources.store import Store
 
@@ -217,3 +218,24 @@ def test_a_load_without_a_run_to_resume_rewrites_every_table(spark, store):
     for run, feeds, rows in (("a", first, before), ("b", more, before + 1), ("a", first, before)):
         loads.quarantine_load(spark, feeds, store, run_id=run)
         assert store.count("orders") == rows
+
+
+def test_delivered_files_keep_the_order_of_lines(spark, scratch, small_dir):
+    path, orders = os.path.join(scratch, "deliveries"), Feeds(spark, small_dir)["order_feed"]
+    write_feed_files(orders, path, "order_feed")
+    back = read_feed_files(spark, path, "order_feed")
+    assert back.dtypes == orders.dtypes
+    rank = "SELECT batch_no, order_id, row_number() OVER (PARTITION BY batch_no ORDER BY line_no, order_id) AS place FROM {t}"
+    want, got = (spark.sql(rank.format(t="{t}"), t=t) for t in (orders, back))
+    assert want.exceptAll(got).isEmpty() and back.count() == orders.count()
+    accepted = acc.accepted_orders(Feeds(spark, small_dir, order_feed=back))
+    assert accepted.exceptAll(acc.accepted_orders(Feeds(spark, small_dir))).isEmpty()
+
+
+def test_listed_harvests_are_appended_and_bad_ones_refused(spark, store):
+    # Made-up harvests.
+    feeds = base_feeds(spark, harvest_feed=feed(spark, "harvest_feed", [(1, "Fennel", "41.75", "2024-06-11")]))
+    listed = [("2", "Sorrel", "7.5", "2024-07-30"), ("x", "Sorrel", "7.5", "2024-07-30")]
+    got = loads.load_manual_rows(spark, feeds, store, "harvest_feed", listed).orderBy("harvest_id").collect()
+    assert [(r.harvest_id, r.supplier_id) for r in got] == [(1, 1), (2, 2)]
+    assert store.read("rejected_rows").count() == 1
