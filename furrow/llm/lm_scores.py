@@ -20,8 +20,6 @@ from furrow.llm.words import NON_BLANK, text_pieces, words_of
 VOCABULARY = 32768
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
-#: Pairs that occur less often are scored by their second word.
-LEAST_PAIRS = 2
 #: Counted keys that a task holds before it passes them on.
 HELD = 1 << 21
 
@@ -61,11 +59,11 @@ def _numbered(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[spot] == hashes, spot + 1, 0)
 
 
-def score_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY, least: int = LEAST_PAIRS) -> DataFrame:
+def score_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
     """How probable each document is under a word-pair model of the whole corpus.
 
-    A word after another has the score ``n(pair) / n(first)``, or ``0.4 * n(word) / n(all)`` when the pair occurs less
-    than ``least`` times or has a word outside the vocabulary. Returns the id, ``n_words`` and ``score``, the mean
+    A word after another has the score ``n(pair) / n(first)``, or ``0.4 * n(word) / n(all)`` when the pair has a
+    word outside the vocabulary. Returns the id, ``n_words`` and ``score``, the mean
     logarithm per word; null for a text without words. Words are separated by white space and compared without regard
     to the case of A-Z. Documents that share an id, or have none, are scored as one.
     """
@@ -104,7 +102,7 @@ def score_documents(documents: DataFrame, id: str = "doc_id", text: str = "text"
             gained = np.log(n / known[key >> 32]) - np.log(BACKOFF * known[key & 0xFFFFFFFF] / all_)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gained)], names=["key", "gain"])
 
-    kept = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    kept = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     gains = kept.mapInArrow(gain, "key long, gain double")
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

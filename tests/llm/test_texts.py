@@ -101,7 +101,7 @@ def test_scores_follow_the_definition(spark, texts):
 
     def score(x):
         chances = [one[x[0]] / total]
-        chances += [two[a, b] / one[a] if two[a, b] > 1 else 0.4 * one[b] / total for a, b in zip(x, x[1:], strict=False)]
+        chances += [two[a, b] / one[a] if two[a, b] else 0.4 * one[b] / total for a, b in zip(x, x[1:], strict=False)]
         return np.log(chances).mean()
 
     for r in score_documents(table(spark, texts)).collect():
