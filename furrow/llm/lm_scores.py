@@ -1,142 +1,168 @@
 """Stupid-backoff language-model scores of documents, from n-gram counts of the same corpus.
 
-Counts and scores are tables. Words and word pairs are counted in every task before they are shuffled by hash; the
-table of pair scores is joined to each document's pairs, and the gains are summed per document.
+Every word and word pair of the corpus is counted. Each task packs the n-grams of a piece of the corpus by ranges of
+their 64-bit hashes. A task that gets all of a range adds up its counts and returns them to the pieces, where they are
+summed for each document. What is moved grows with the text alone, and packed it takes a fraction of the space of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.frames import stored
-from furrow.llm.words import NON_BLANK, text_pieces, words_of
+from furrow.llm.words import NON_BLANK, Words, mix, text_pieces, words_of
 
-#: Words that have numbers of their own: the most frequent ones. All others share one estimate.
-VOCABULARY = 32768
-#: Factor for each step back to a shorter n-gram.
-BACKOFF = 0.4
-#: Counted keys that a task holds before it passes them on.
+#: Words that a task holds before it packs their n-grams.
 HELD = 1 << 21
+#: Words of the corpus for each range of hashes. The n-grams of one range are counted at once.
+RANGE_WORDS = 1 << 21
 
 
-def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct keys with their counts, merged over as many arrays as may be held."""
-    held, size = [], 0
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers compressed with their bytes of the same place side by side, as the high ones are mostly zero."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
 
-    def merged() -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    for more in keys:
-        held.append(more)
-        size += len(more)
-        if size >= HELD:
-            yield merged()
-            held, size = [], 0
-    if size:
-        yield merged()
+def _unpack(packed: pa.Scalar, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    data = pa.decompress(packed.as_buffer(), n * size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, n).T).view(kind).ravel()
 
 
-def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs, as (``key``, ``n``) with the word's 64-bit hash."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(words_of(t, NON_BLANK).hashes for b in batches for t in text_pieces(b.column(0)))
-
-    return documents.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and power of each word and word pair: 1 if its count is a factor of the row's chance, -1 if a divisor.
 
+    The chance is ``n(word) / n(all)`` of the first word, times ``n(pair) / n(first)`` of every pair. So the count of
+    the first word cancels out, and that of the last divides nothing.
+    """
+    row = np.repeat(np.arange(len(words.rows) - 1), np.diff(words.rows))
+    first, last = np.ones(len(row), dtype=bool), np.ones(len(row), dtype=bool)
+    first[1:] = row[1:] != row[:-1]
+    last[:-1] = first[1:]
+    second = np.flatnonzero(~first)
+    pairs = mix(mix(words.hashes[second - 1]) + words.hashes[second])
+    power = np.concatenate([first.astype(np.int8) - ~last, np.ones(len(pairs), np.int8)])
+    return np.concatenate([words.hashes, pairs]), np.concatenate([row, row[second]]).astype(np.int32), power
 
-def _numbered(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The number of each word in the sorted vocabulary, from 1; 0 for words outside it."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), dtype=np.int64)
-    spot = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[spot] == hashes, spot + 1, 0)
 
+def _ranges(piece: int, ids: pa.Array, key: np.ndarray, row: np.ndarray, power: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """N-grams of a piece, packed for each range of hashes: the distinct ones, and the rows that have them.
 
-def score_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
+    The rows of each n-gram must be in order. The ids of the rows go with the first range only.
+    """
+    order = np.argsort(key, kind="stable")
+    key, row = key[order], row[order]
+    at = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])]))
+    times, power = np.diff(np.append(at, len(key))), np.add.reduceat(power[order], at, dtype=np.int64)
+    key, row = key[at], row[at]
+    cuts = np.append(np.searchsorted(key, starts), len(key))
+    found = []
+    for k in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[k], cuts[k + 1])
+        new = np.concatenate([[True], key[part][1:] != key[part][:-1]])
+        keys = key[part][new]
+        # Times less the power is never negative, so its high bytes are zero.
+        places = np.concatenate([new, row[part], times[part], times[part] - power[part]]).astype(np.uint32)
+        found.append((k, len(keys), _pack(np.diff(keys, prepend=np.uint64(0))), len(new), _pack(places)))
+    k, n_keys, keys, n_places, places = zip(*found, strict=True)
+    lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(k), pa.int32()), ids)
+    columns = [pa.array(k, pa.int32()), pa.array([piece] * len(k), pa.int64()), lists]
+    columns += [pa.array(n_keys, pa.int32()), pa.array(keys), pa.array(n_places, pa.int32()), pa.array(places)]
+    return pa.RecordBatch.from_arrays(columns, names=["range", "piece", "ids", "n_keys", "keys", "n_places", "places"])
+
+
+def _total(packed: pa.Table) -> pa.Table:
+    """The pieces' n-grams of one range, with their counts in the whole corpus instead of their hashes."""
+    keys, counts = [], []
+    for row in _rows(packed):
+        keys.append(np.cumsum(_unpack(row["keys"], row["n_keys"].as_py(), np.uint64)))
+        new, _, times, _ = _places(row)
+        counts.append(np.add.reduceat(times, np.flatnonzero(new)))
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, np.concatenate(counts)).astype(np.uint64)[which]
+    ends = np.cumsum([len(k) for k in keys])
+    packed_totals = pa.array([_pack(total[end - len(k) : end]) for k, end in zip(keys, ends, strict=True)])
+    return packed.select(["piece", "ids", "n_keys", "n_places", "places"]).append_column("totals", packed_totals)
+
+
+def _gains(packed: pa.Table) -> pa.Table:
+    """What its n-grams add to the logarithm of each text's chance, for the texts of one piece."""
+    ids = pa.chunked_array([b["ids"].flatten() for b in packed.select(["ids"]).to_batches()])
+    log = np.zeros(len(ids))
+    for row in _rows(packed):
+        new, text, times, less = _places(row)
+        totals = _unpack(row["totals"], row["n_keys"].as_py(), np.uint64)
+        log += np.bincount(text, (times - less) * np.log(totals)[np.cumsum(new) - 1], minlength=len(ids))
+    return pa.table({"id": ids, "log": log})
+
+
+def _rows(packed: pa.Table) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in packed.to_batches():
+        for i in range(batch.num_rows):
+            yield {name: batch[name][i] for name in batch.schema.names}
+
+
+def _places(row: dict[str, pa.Scalar]) -> np.ndarray:
+    return _unpack(row["places"], 4 * row["n_places"].as_py(), np.uint32).reshape(4, -1).astype(np.int64)
+
+
+def score_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", range_words: int = RANGE_WORDS) -> DataFrame:
     """How probable each document is under a word-pair model of the whole corpus.
 
-    A word after another has the score ``n(pair) / n(first)``, or ``0.4 * n(word) / n(all)`` when the pair has a
-    word outside the vocabulary. Returns the id, ``n_words`` and ``score``, the mean
-    logarithm per word; null for a text without words. Words are separated by white space and compared without regard
-    to the case of A-Z. Documents that share an id, or have none, are scored as one.
+    A word after another has the score ``n(pair) / n(first)``, and the first word of a text ``n(word) / n(all)``. The
+    model would back off to single words for pairs that it has not seen, but it has seen every pair of its own corpus.
+    Returns the id, ``n_words`` and ``score``, the mean logarithm per word; null for a text without words. Words are
+    separated by white space and compared without regard to the case of A-Z; n-grams are told apart by 64-bit hashes.
+    Documents that share an id, or have none, are scored as one.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    words = stored(count_words(texts))
-    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(vocabulary).toArrow()
-    keys, counts = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(keys)
-    # Place 0 is for a word outside the vocabulary: the mean count of all such words.
-    outside = (total - counts.sum()) / max(types - len(counts), 1)
-    shared = spark.sparkContext.broadcast((keys[order], np.concatenate([[max(outside, 1.0)], counts[order]]), total))
-
-    def pairs(number: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a pair of known words of one row ends, and its key."""
-        second = np.ones(len(number), dtype=bool)
-        second[rows[:-1][rows[:-1] < len(number)]] = False
-        second[1:] &= (number[1:] > 0) & (number[:-1] > 0)
-        at = np.flatnonzero(second)
-        return at, number[at - 1] << 32 | number[at]
+    kind = texts.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for t in text_pieces(batch.column(0)):
-                    w = words_of(t, NON_BLANK)
-                    yield pairs(_numbered(w.hashes, shared.value[0]), w.rows)[1]
+        for batch in batches:
+            n = [np.diff(words_of(t, NON_BLANK).rows) for t in text_pieces(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0, np.int64), *n]))], names=["id", "n_words"])
 
-        return _counted(found())
+    lengths = stored(texts.mapInArrow(count, f"id {kind}, n_words long"))
+    total = lengths.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    n_ranges = total // range_words + 1
+    starts = np.array([k * 2**64 // n_ranges for k in range(n_ranges)], dtype=np.uint64)
 
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known, all_ = shared.value
-        for batch in batches:
-            key, n = (batch.column(i).to_numpy() for i in (0, 1))
-            gained = np.log(n / known[key >> 32]) - np.log(BACKOFF * known[key & 0xFFFFFFFF] / all_)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gained)], names=["key", "gain"])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = TaskContext.get().partitionId() << 32
+        ids, held, n_texts, n_words = [], [], 0, 0
 
-    kept = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    gains = kept.mapInArrow(gain, "key long, gain double")
+        def packed() -> pa.RecordBatch:
+            return _ranges(piece, pa.concat_arrays(ids), *map(np.concatenate, zip(*held, strict=True)), starts)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each distinct pair of a document, and one with its words scored singly."""
-        _, known, all_ = shared.value
         for batch in batches:
             for t in text_pieces(batch.column(1)):
-                w, n_rows = words_of(t, NON_BLANK), len(t.bounds) - 1
-                number = _numbered(w.hashes, shared.value[0])
-                at, key = pairs(number, w.rows)
-                row = np.searchsorted(w.rows, at, side="right") - 1
-                order = np.lexsort((key, row))
-                key, row = key[order], row[order]
-                first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])])[: len(key)])
-                times = np.diff(np.append(first, len(key)))
-                single = np.log(BACKOFF * known[number] / max(all_, 1))
-                single[w.rows[:-1][np.diff(w.rows) > 0]] -= np.log(BACKOFF)
-                of = np.repeat(np.arange(n_rows), np.diff(w.rows))
-                # Negative keys spread the rows without a pair over all partitions.
-                keys = np.concatenate([-1 - np.arange(n_rows), key[first]])
-                ids = batch.column(0).take(pa.array(t.first + np.concatenate([np.arange(n_rows), row[first]])))
-                nothing = np.zeros(len(first))
-                columns = [
-                    ids,
-                    pa.array(keys),
-                    pa.array(np.concatenate([np.zeros(n_rows, np.int64), times]).astype(np.int32)),
-                    pa.array(np.concatenate([np.diff(w.rows), nothing]).astype(np.int32)),
-                    pa.array(np.concatenate([np.bincount(of, single, minlength=n_rows), nothing])),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "times", "words", "single"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(explode, f"id {kind}, key long, times int, words int, single double")
-    gained = F.sum(F.col("single") + F.col("times") * F.coalesce("gain", F.lit(0.0)))
-    out = rows.join(gains, "key", "left").groupBy("id").agg(F.sum("words").alias("n_words"), gained.alias("log"))
+                words = words_of(t, NON_BLANK)
+                if not len(words.hashes):
+                    continue
+                key, row, power = _ngrams(words)
+                held.append((key, row + np.int32(n_texts), power))
+                ids.append(batch.column(0).slice(t.first, len(t.bounds) - 1))
+                n_texts, n_words = n_texts + len(ids[-1]), n_words + len(words.hashes)
+                if n_words >= HELD:
+                    yield packed()
+                    piece, ids, held, n_texts, n_words = piece + 1, [], [], 0, 0
+        if held:
+            yield packed()
+
+    shape = f"piece long, ids array<{kind}>, n_keys int, n_places int, places binary"
+    packed = texts.mapInArrow(pack, f"range int, piece long, ids array<{kind}>, n_keys int, keys binary, n_places int, places binary")
+    counted = packed.groupBy("range").applyInArrow(_total, f"{shape}, totals binary")
+    gains = counted.groupBy("piece").applyInArrow(_gains, f"id {kind}, log double")
+    first = F.when(F.col("n_words") > 0, F.lit(-math.log(max(total, 1)))).otherwise(0.0)
+    parts = lengths.select("id", "n_words", first.alias("log")).unionByName(gains.select("id", F.lit(0).alias("n_words"), "log"))
+    out = parts.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("log").alias("log"))
     score = F.when(F.col("n_words") > 0, F.col("log") / F.col("n_words"))
     return out.select(F.col("id").alias(id), "n_words", score.alias("score"))

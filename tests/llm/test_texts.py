@@ -94,8 +94,8 @@ def test_benchmark_passages_are_marked_and_cut(spark):
     assert cut[1] == "before, ! after" and cut[2] == "alpha beta gamma" and cut[3] is None
 
 
-def test_scores_follow_the_definition(spark, texts):
-    words = {i: (t or "").lower().split() for i, t in texts}
+def brute_scores(rows):
+    words = {i: (t or "").lower().split() for i, t in rows}
     one, two = Counter(w for x in words.values() for w in x), Counter(p for x in words.values() for p in zip(x, x[1:], strict=False))
     total = sum(one.values())
 
@@ -104,9 +104,21 @@ def test_scores_follow_the_definition(spark, texts):
         chances += [two[a, b] / one[a] if two[a, b] else 0.4 * one[b] / total for a, b in zip(x, x[1:], strict=False)]
         return np.log(chances).mean()
 
-    for r in score_documents(table(spark, texts)).collect():
-        assert r.n_words == len(words[r.doc_id])
-        assert r.score == pytest.approx(score(words[r.doc_id])) if r.n_words else r.score is None
+    return {i: (len(x), pytest.approx(score(x)) if x else None) for i, x in words.items()}
+
+
+def test_scores_follow_the_definition(spark, texts):
+    for range_words in (1 << 21, 500):
+        got = score_documents(table(spark, texts), range_words=range_words).collect()
+        assert {r.doc_id: (r.n_words, r.score) for r in got} == brute_scores(texts)
+    assert score_documents(table(spark, texts).limit(0)).count() == 0
+
+
+def test_rare_words_of_a_large_vocabulary_have_their_own_counts(spark):
+    # Made up: 40,000 words, of which the later ones are rarer, in texts that repeat some of their pairs.
+    rows = [(k, " ".join(f"w{i}" for i in range(k * 100, k * 100 + 100)) + f" w{k} w{k + 1}" * (k % 3)) for k in range(400)]
+    got = score_documents(table(spark, rows)).collect()
+    assert {r.doc_id: (r.n_words, r.score) for r in got} == brute_scores(rows)
 
 
 def test_shards_are_even_and_map_versions_change_little(spark, texts, tmp_path):
