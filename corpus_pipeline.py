@@ -30,8 +30,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group with similar word sequences."""
-    return _without(docs, set_join.similar_documents(docs).filter("doc_id != component_id").select("doc_id"))
+    """One document, that with the smallest id, of each group that shares 80 % of its five-word sequences."""
+    return _without(docs, set_join.similar_documents(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id"))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
