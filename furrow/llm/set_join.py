@@ -87,17 +87,20 @@ def _place(id: str) -> Column:
 def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``key`` and ``shingles`` of the documents (``id``, ``text``) that ``wanted`` has, with its ``id`` and ``key``.
 
-    A bit map of the wanted ids, of fixed size, spares most other texts the way through the shuffle.
+    A bit map of the wanted ids, of fixed size, spares most other texts the way through the shuffle. Its bits are
+    combined by 64 before they are gathered.
     """
-    places = wanted.select(_place("id").cast("int").alias("place")).distinct().toArrow().column("place").to_numpy()
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bits[places] = True
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    places = wanted.select(_place("id").alias("place"))
+    bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
+    taken = places.groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(max(1 << FILTER_BITS >> 6, 1), dtype=np.int64)
+    bits[taken.column("at").to_numpy()] = taken.column("bits").to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column(2).to_numpy()
-            own = np.flatnonzero(shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
+            own = np.flatnonzero(shared.value[place >> 6] >> (place & 63) & 1)
             some = batch.take(pa.array(own))
             for first, code, n in _sets(some.column(1), size):
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(code.view(np.int64)))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.llm import set_join
 from furrow.llm.decontaminate import cut_leaks, mark_leaks
 from furrow.llm.exact_dedup import exact_copies
 from furrow.llm.fm_index import FMIndex
@@ -61,6 +62,16 @@ def test_similar_groups_equal_brute_force(spark, texts):
     assert similar_documents(table(spark, texts).limit(0)).count() == 0
 
 
+def test_only_combined_bits_of_candidates_are_gathered(spark, texts, monkeypatch):
+    gathered, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda self: gathered.append(to_arrow(self)) or gathered[-1])
+    monkeypatch.setattr(set_join, "FILTER_BITS", 8)
+    got = similar_documents(table(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(texts)
+    assert [t.num_rows <= 4 for t in gathered] == [True]
+
+
 def test_copies_are_found_even_when_hashes_collide(spark, texts):
     want = {}
     for i, text in texts:
