@@ -20,18 +20,39 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.with_quality(docs, model, to="quality_score").filter(F.col("quality_score") >= GOOD).drop("quality_score")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` that differs for different texts of one ``doc_id``, and is never null.
+
+    It is in the order of ``doc_id``, with those that have none last.
+    """
+    parts = [F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return docs.withColumn("row_id", F.struct(*parts))
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that their group keeps, and one of those that repeat both id and text.
+
+    ``groups`` has the ``row_id`` of every row, and the one that its group keeps as ``keep_id``.
+    """
+    rows = groups.groupBy("row_id").agg(F.first(F.col("row_id") == F.col("keep_id")).alias("kept"), F.count("*").alias("n"))
+    rows = stored(rows.filter("n > 1 OR NOT kept"))
+    named = _named(docs)
+    once = named.join(rows, "row_id", "left_anti").select(docs.columns)
+    repeated = rows.filter("kept")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(named.join(repeated, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    return _without(docs, exact_dedup.exact_copies(docs).filter("doc_id != keep_id").select("doc_id"))
+    return _one_of_each(docs, exact_dedup.exact_copies(_named(docs), id="row_id"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 % of its five-word sequences."""
-    return _without(docs, set_join.similar_documents(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id"))
+    groups = set_join.similar_documents(_named(docs), id="row_id", words=5, percent=80)
+    return _one_of_each(docs, groups.withColumnRenamed("component_id", "keep_id"))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
