@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import chat, decontaminate, exact_dedup, lm_scores, personal_data, piece_encoding, quality, set_join, sharding, url_filter
+from furrow.llm import chat, decontaminate, exact_dedup, lm_scores, passages, personal_data, piece_encoding, quality, set_join, sharding, url_filter
 from furrow.llm.url_filter import Rule
 
 #: Which sites the corpus takes pages from.
@@ -123,3 +123,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         _digest("decoded").alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document left without the passages of 50 words or more that an earlier document has."""
+    kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _digest("kept").alias("kept_sha256"))

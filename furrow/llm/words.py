@@ -7,7 +7,8 @@ and return each word as a 64-bit hash, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,10 @@ import pyarrow as pa
 #: Bytes of text whose words are held as arrays at once; a longer text is a piece of its own.
 PIECE_BYTES = 1 << 18
 
+#: Words of more bytes are hashed by BLAKE2. The quicker hash of shorter ones has collisions that can be constructed
+#: for words of a thousand letters.
+LONG_WORD = 256
+
 #: Word characters by UTF-8 byte. Every byte of a character beyond ASCII is 0x80 or more.
 ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
 NON_BLANK = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -39,6 +44,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _CODES = _byte_codes()
+_CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -86,8 +92,8 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Te
         first = last
 
 
-def words_of(texts: Texts, word_bytes: np.ndarray) -> Words:
-    """Maximal runs of ``word_bytes`` in each row, hashed without regard to the case of A-Z."""
+def words_of(texts: Texts, word_bytes: np.ndarray, cased: bool = False) -> Words:
+    """Maximal runs of ``word_bytes`` in each row, hashed without regard to the case of A-Z unless ``cased``."""
     data, bounds = texts.data, texts.bounds
     n = len(data)
     inside = word_bytes[data]
@@ -99,8 +105,11 @@ def words_of(texts: Texts, word_bytes: np.ndarray) -> Words:
     ends[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _powers_of("up", _STEP, n), out=sums[1:])
+    np.cumsum((_CASED_CODES if cased else _CODES)[data] * _powers_of("up", _STEP, n), out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * _powers_of("down", _INVERSE, n + 1)[start])
+    for w in np.flatnonzero(end - start > LONG_WORD):
+        word = data[start[w] : end[w]].tobytes()
+        hashes[w] = int.from_bytes(hashlib.blake2b(word if cased else word.lower(), digest_size=8).digest(), "little")
     return Words(hashes, start, end, np.searchsorted(start, bounds))
 
 
@@ -124,3 +133,12 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         value[within] = words.hashes[here[within]]
         code = mix(code * _STEP + value)
     return code, row[first]
+
+
+def phrase_hashes(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the runs of words from each ``start`` to before each ``end``, of any length."""
+    n = len(words.hashes)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(words.hashes * _powers_of("up", _STEP, n), out=sums[1:])
+    down = _powers_of("down", _INVERSE, n + 1)
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
