@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import chat, decontaminate, exact_dedup, lm_scores, passages, personal_data, piece_encoding, quality, set_join, sharding, url_filter
+from furrow.llm import chat, decontaminate, exact_dedup, lm_scores, passages, personal_data, piece_encoding, prefix_trie, quality, set_join, sharding, turn_repair, url_filter
+from furrow.llm.digests import NOTHING, ordered_digests
 from furrow.llm.url_filter import Rule
 
 #: Which sites the corpus takes pages from.
@@ -129,3 +130,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document left without the passages of 50 words or more that an earlier document has."""
     kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", _digest("kept").alias("kept_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning of a conversation: how many share it, what sharing it would save, and which end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    # Lists of neighbouring ids are joined first, so that few rows remain of a node where very many end.
+    near = F.expr("conv_id div 4096").alias("near")
+    listed = trie.ends.groupBy("node", near).agg(F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
+    nodes = trie.nodes.join(ordered_digests(listed, "node", ["near"], "ids", ","), "node", "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("sha256", F.lit(NOTHING)).alias("ends_sha256"),
+    )
+
+
+def repaired_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest repair, and a digest of the repaired turns."""
+    repair = turn_repair.repair_conversations(turns, conversations)
+    left = repair.turns.filter("edit != 'D'").withColumn("written", F.concat("role", F.lit(":"), "text"))
+    digests = ordered_digests(left, "conv_id", ["place", "step"], "written", "\n")
+    found = repair.reports.join(digests, "conv_id", "left")
+    return found.withColumn("repaired_sha256", F.coalesce("sha256", F.lit(NOTHING))).drop("sha256")
