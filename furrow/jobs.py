@@ -9,16 +9,18 @@ as an argument (see ``furrow.sources.store``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, certificates, export, layout, loads
+from furrow.plans import audit, certificates, editions, export, layout, loads, stored_sql
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
-from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Feeds
+from furrow.plans import suppliers as sup
+from furrow.sources.feeds import CERTS, HARVESTS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 from furrow.sources import csv_files
 from furrow.sources.store import STORED_TABLES, Store, default_store_root
 
@@ -167,6 +169,12 @@ def report_reconciliation(spark: SparkSession, feeds_dir: str, quarter: str = DE
     return rep.report_reconciliation(order_facts(feeds), acc.accepted_targets(feeds), quarter)
 
 
+def target_progress(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
+    """Each region's revenue towards its target, day by day."""
+    feeds = Feeds(spark, feeds_dir)
+    return rep.target_progress(order_facts(feeds), acc.accepted_targets(feeds), quarter)
+
+
 def active_suppliers_approx(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rep.active_suppliers_approx(order_facts(Feeds(spark, feeds_dir)))
 
@@ -301,6 +309,12 @@ def certification_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return certificates.certification_coverage(order_facts(feeds), acc.kept_certifications(feeds))
 
 
+def certified_periods(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each supplier's unbroken periods of certification, with the revenue taken in each."""
+    feeds = Feeds(spark, feeds_dir)
+    return certificates.certified_periods(acc.accepted_suppliers(feeds), acc.accepted_orders(feeds), acc.valid_lines(feeds, CERTS))
+
+
 def correction_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return audit.correction_impact(Feeds(spark, feeds_dir))
 
@@ -309,6 +323,26 @@ def supplier_revenue_trend(spark: SparkSession, feeds_dir: str, quarter: str = D
     return rep.supplier_revenue_trend(order_facts(Feeds(spark, feeds_dir)), quarter)
 
 
+def supplier_scorecard(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
+    """Quarterly review of every supplier."""
+    feeds = Feeds(spark, feeds_dir)
+    harvests, certificates = acc.valid_lines(feeds, HARVESTS), acc.valid_lines(feeds, CERTS)
+    return sup.supplier_scorecard(acc.accepted_suppliers(feeds), acc.accepted_orders(feeds), harvests, certificates, quarter)
+
+
+def active_suppliers_any_period(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    """Active suppliers per region over any run of quarters, from summaries stored per quarter."""
+    st = _store(spark, feeds_dir, store, "active_suppliers_any_period")
+    sup.store_activity(st, order_facts(Feeds(spark, feeds_dir)))
+    return sup.active_suppliers_any_period(st)
+
+
+def monthly_report_editions(spark: SparkSession, feeds_dir: str, quarter: str = DEFAULT_QUARTER, store: str | None = None) -> DataFrame:
+    """Every monthly edition of the performance report; with a ``store``, new editions join those it holds."""
+    st = _store(spark, feeds_dir, store, f"monthly_report_editions/{uuid.uuid4().hex}")
+    return editions.publish_editions(st, Feeds(spark, feeds_dir), quarter)
+
+
 # --- exports, delivery files and layouts ------------------------------------------
 
 def stored_order_facts(store: Store) -> DataFrame:
@@ -325,6 +359,13 @@ def _loaded_store(spark: SparkSession, feeds_dir: str, store: str | None, job: s
     return st
 
 
+def sql_on_stored_tables(
+    spark: SparkSession, feeds_dir: str, statement: str = stored_sql.REVENUE_BY_CERTIFICATE, store: str | None = None
+) -> DataFrame:
+    """The result of any SQL query over the five stored tables by name."""
+    return stored_sql.run_statement(_loaded_store(spark, feeds_dir, store, "sql_on_stored_tables"), statement)
+
+
 def quarterly_report_export(
     spark: SparkSession,
     feeds_dir: str,
@@ -369,6 +410,16 @@ def orders_from_files(spark: SparkSession, feeds_dir: str, output_path: str | No
     return acc.accepted_orders(Feeds(spark, feeds_dir, order_feed=csv_files.read_feed_files(spark, path, ORDERS)))
 
 
+def csv_delivery_load(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
+    """Stored orders with their supplier, after all tables were loaded from CSV deliveries written from the feeds."""
+    st = _store(spark, feeds_dir, store, "csv_delivery_load")
+    path = f"{st.root}/deliveries/{uuid.uuid4().hex}"
+    for name in LOAD_ORDER:
+        csv_files.write_feed_files(Feeds(spark, feeds_dir)[name], f"{path}/{name}", name)
+    loads.load_delivered_files(spark, path, st)
+    return stored_order_facts(st).select("order_id", "supplier_id", "farm_name", "region", "order_date", "total_price")
+
+
 def registry_file_roundtrip(spark: SparkSession, feeds_dir: str, output_path: str | None = None) -> DataFrame:
     columns = ["supplier_id", "farm_name", "region"]
     path = output_path or f"{default_store_root(spark, feeds_dir)}/registry_file_roundtrip/{SUPPLIERS}"

@@ -15,13 +15,14 @@ Only failing lines are shuffled when de-duplicating.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import missing
-from furrow.operators.conform import FLAGS, typed_feed
+from furrow.operators.conform import FLAGS, text_ids, typed_feed
 from furrow.sources.feeds import FEEDS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 
 LINE = ["table_name", "batch_no", "line_no"]
@@ -34,20 +35,22 @@ def _problem(rule: str, column: str, when: str, value: str = "NULL", length: str
     )
 
 
-def problem_checks(name: str) -> list[str]:
+def problem_checks(name: str, check_supplier: bool = True, text_ids: Sequence[str] = ()) -> list[str]:
     """SQL of every check of a feed, in refusal order (rule, then feed column order)."""
     spec = FEEDS[name]
     flags = FLAGS[name]
     checks = [_problem("missing", c, missing(f"raw_{c}")) for c in spec.required]
-    checks += [
-        _problem("unparsable", c, f"{flags[c]} = false", value=f"raw_{c}") for c in spec.columns if c in spec.parsed
-    ]
+    for c in spec.columns:
+        if c in spec.parsed:
+            checks.append(_problem("unparsable", c, f"{flags[c]} = false", value=f"raw_{c}"))
+        elif c in text_ids:
+            checks.append(_problem("unparsable", c, f"{c} IS NULL AND NOT {missing(f'raw_{c}')}", value=f"raw_{c}"))
     checks += [
         _problem("too_long", c, f"{flags[c]} = false", length=f"char_length(raw_{c})")
         for c in spec.columns
         if c in spec.limits
     ]
-    if spec.references_supplier:
+    if spec.references_supplier and check_supplier:
         checks.append(_problem("unknown_supplier", "supplier_id", "supplier_id IS NOT NULL AND _known IS NULL"))
     return checks
 
@@ -56,17 +59,16 @@ def line_problems(feeds: Feeds, name: str, suppliers: DataFrame | None = None) -
     """Every row of a feed with its ordered ``problems`` array (empty when the line is valid).
 
     Columns: table_name, batch_no, line_no, received_at, supplier_id (null for
-    feeds without one), problems.  ``suppliers`` (stored supplier ids) is
-    needed for feeds that refer to a supplier.
+    feeds without one), problems.  Without ``suppliers`` (stored supplier ids)
+    lines are not checked for an unknown supplier.
     """
     spec = FEEDS[name]
     typed = typed_feed(feeds[name], name)
-    if spec.references_supplier:
-        if suppliers is None:
-            raise ValueError(f"{name} needs the stored suppliers to check supplier ids")
+    if spec.references_supplier and suppliers is not None:
         known = suppliers.selectExpr("supplier_id", "true AS _known")
         typed = typed.join(known, "supplier_id", "left")
-    problems = f"filter(array({', '.join(problem_checks(name))}), p -> p IS NOT NULL)"
+    checks = problem_checks(name, suppliers is not None, text_ids(feeds[name]))
+    problems = f"filter(array({', '.join(checks)}), p -> p IS NOT NULL)"
     supplier = "supplier_id" if "supplier_id" in spec.columns else "CAST(NULL AS BIGINT)"
     return typed.selectExpr(
         f"'{name}' AS table_name",
@@ -78,12 +80,12 @@ def line_problems(feeds: Feeds, name: str, suppliers: DataFrame | None = None) -
     )
 
 
-def all_line_problems(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataFrame:
+def all_line_problems(feeds: Feeds, suppliers: DataFrame | None, names=LOAD_ORDER) -> DataFrame:
     parts = [line_problems(feeds, n, suppliers) for n in names]
     return reduce(DataFrame.unionByName, parts)
 
 
-def violations(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataFrame:
+def violations(feeds: Feeds, suppliers: DataFrame | None, names=LOAD_ORDER) -> DataFrame:
     """One row per failing (line, rule, column): table_name, batch_no, line_no, rule,
     column_name, value, length, supplier_id."""
     lines = all_line_problems(feeds, suppliers, names).filter(F.size("problems") > 0)
@@ -94,9 +96,9 @@ def violations(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataFram
     return flat.dropDuplicates([*LINE, "rule", "column_name"])
 
 
-def refused_lines(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataFrame:
+def refused_lines(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER, copies: bool = False) -> DataFrame:
     """One row per refused line with its first reason: table_name, batch_no, line_no,
-    reason, column_name, received_at."""
+    reason, column_name, received_at, and with ``copies`` the number of rows that repeat it."""
     lines = all_line_problems(feeds, suppliers, names).filter(F.size("problems") > 0)
     first = lines.select(
         *LINE,
@@ -104,7 +106,10 @@ def refused_lines(feeds: Feeds, suppliers: DataFrame, names=LOAD_ORDER) -> DataF
         F.expr("get(problems, 0).column_name").alias("column_name"),
         "received_at",
     )
-    return first.dropDuplicates(LINE)
+    if not copies:
+        return first.dropDuplicates(LINE)
+    same = [F.any_value(c).alias(c) for c in ("reason", "column_name", "received_at")]
+    return first.groupBy(*LINE).agg(*same, F.count("*").alias("copies"))
 
 
 def check_catalog(spark: SparkSession) -> DataFrame:

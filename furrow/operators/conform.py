@@ -9,12 +9,14 @@ its flag false.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from furrow.functions.parse import parse_flag, strict_date, strict_decimal
+from furrow.functions.parse import parse_flag, strict_date, strict_decimal, strict_integer
 from furrow.functions.text import missing_to_null, stored_text
 from furrow.plans.reference_sql import statement as _statement
-from furrow.sources.feeds import CERTS, FEEDS, HARVESTS, ORDERS, SUPPLIERS, TARGETS
+from furrow.sources.feeds import CERTS, FEEDS, HARVESTS, ID_COLUMNS, ORDERS, SUPPLIERS, TARGETS
 
 DATE_COLUMNS = {"order_date", "issue_date", "valid_until", "harvest_date"}
 # Stored precision of each amount column; scale is always 2.
@@ -30,10 +32,17 @@ FLAGS: dict[str, dict[str, str]] = {
 }
 
 
-def _typed_column(name: str, column: str) -> tuple[str, str | None]:
+def text_ids(feed: DataFrame) -> list[str]:
+    """The id columns that a feed holds as text, as delivered files do."""
+    return [f.name for f in feed.schema if f.name in ID_COLUMNS and f.dataType.typeName() == "string"]
+
+
+def _typed_column(name: str, column: str, ids: Sequence[str]) -> tuple[str, str | None]:
     """SQL of a column's stored value and of its flag (None for unchecked columns)."""
     spec = FEEDS[name]
     raw = f"`{column}`"
+    if column in ids:
+        return strict_integer(missing_to_null(raw)), None
     if column in spec.limits:
         return stored_text(raw, spec.limits[column])
     if column in DATE_COLUMNS:
@@ -47,7 +56,7 @@ def _typed_column(name: str, column: str) -> tuple[str, str | None]:
     return raw, None
 
 
-def typed_columns(name: str) -> list[str]:
+def typed_columns(name: str, ids: Sequence[str] = ()) -> list[str]:
     """The ``selectExpr`` list that types one feed (see ``typed_feed``)."""
     spec = FEEDS[name]
     flags = FLAGS[name]
@@ -55,7 +64,7 @@ def typed_columns(name: str) -> list[str]:
     valid = []
     flag_exprs = []
     for column in spec.columns:
-        value, flag = _typed_column(name, column)
+        value, flag = _typed_column(name, column, ids)
         out.append(f"{value} AS {column}")
         out.append(f"`{column}` AS raw_{column}")
         if column in spec.required:
@@ -75,9 +84,10 @@ def typed_feed(feed: DataFrame, name: str) -> DataFrame:
     Columns: ``batch_no, line_no, received_at``, each data column typed, each
     data column as given under ``raw_<column>``, the ``_ok`` flags, and
     ``valid`` (every required value present and every flag true or, for an
-    optional column, null).  Supplier existence is not checked here.
+    optional column, null).  Supplier existence is not checked here.  Ids given
+    as text must be whole numbers.
     """
-    return feed.selectExpr(*typed_columns(name))
+    return feed.selectExpr(*typed_columns(name, text_ids(feed)))
 
 
 def conform(feed: DataFrame, name: str) -> DataFrame:

@@ -23,18 +23,18 @@ from furrow.sources.feeds import CERTS, HARVESTS, ORDERS, SUPPLIERS, TARGETS, Fe
 
 
 def missing_values(feeds: Feeds) -> DataFrame:
-    found = violations(feeds, acc.accepted_suppliers(feeds)).filter(F.col("rule") == "missing")
+    found = violations(feeds, None).filter(F.col("rule") == "missing")
     return found.select(*LINE, "column_name")
 
 
 def unparsable_values(feeds: Feeds) -> DataFrame:
-    found = violations(feeds, acc.accepted_suppliers(feeds)).filter(F.col("rule") == "unparsable")
+    found = violations(feeds, None).filter(F.col("rule") == "unparsable")
     return found.select(*LINE, "column_name", "value")
 
 
 def overlong_values(feeds: Feeds) -> DataFrame:
     names = (SUPPLIERS, TARGETS, CERTS, HARVESTS)
-    found = violations(feeds, acc.accepted_suppliers(feeds), names).filter(F.col("rule") == "too_long")
+    found = violations(feeds, None, names).filter(F.col("rule") == "too_long")
     return found.select(*LINE, "column_name", "length")
 
 

@@ -3,7 +3,7 @@
 Display exports use the dialect of the buyer's spreadsheet: a title line,
 a header of display names, amounts with exactly two decimals and no currency
 sign, CR LF line ends, and a field quoted only when it holds a comma, double
-quote, line break or leading or trailing space.  Lines are built with column
+quote or line break.  Lines are built with column
 expressions and written by Spark's text writer; each report is aggregated
 and small (bounded by regions times ranks), so it is written as one file.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.csvtext import amount_text, csv_line
 from furrow.plans.reference_sql import percent_sql, statement
-from furrow.plans.reports import regional_performance, top_suppliers
+from furrow.plans.reports import quarterly_reports, regional_performance, top_suppliers
 from furrow.sources.csv_files import CSV_OPTIONS
 
 PERFORMANCE_TITLE = "Regional Performance vs Target"
@@ -98,7 +98,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def quarterly_report_export(spark: SparkSession, orders: DataFrame, targets: DataFrame, quarter: str, path: str) -> DataFrame:
     """Both quarterly reports in one file at ``path``; returns the written lines."""
-    lines = _materialized(report_lines(spark, regional_performance(orders, targets, quarter), top_suppliers(orders, quarter)))
+    lines = _materialized(report_lines(spark, *quarterly_reports(orders, targets, quarter)))
     write_lines(lines, path)
     return lines
 

@@ -2,9 +2,10 @@
 
 * ``full_load``: all-or-nothing.  Every check runs before any write; if one
   fails nothing is written, otherwise all five tables are replaced, parents
-  first.
+  first, in one commit.
 * ``quarantine_load``: row-level.  Valid lines are stored, refused lines go to
-  the reject table with their reason.  Restartable by ``run_id``.
+  the reject table with their reason, all in one commit.  Restartable by
+  ``run_id``.
 * ``insert_if_absent`` / ``append_numbered``: later deliveries added to a
   populated table.  Keyed tables gain only keys they do not hold (stored rows
   win, replays insert nothing); append-only tables continue their ids above
@@ -24,7 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.parse import strict_integer
 from furrow.operators.checks import all_line_problems, refused_lines
 from furrow.operators.first_wins import new_rows
 from furrow.operators.ids import assign_ids
@@ -32,6 +32,7 @@ from furrow.plans import accepted as acc
 from furrow.plans import audit
 from furrow.plans.audit import rejected_union_sql
 from furrow.plans.reference_sql import statement
+from furrow.sources.csv_files import read_feed_files
 from furrow.sources.feeds import CERTS, FEEDS, HARVESTS, LOAD_ORDER, ORDERS, SUPPLIERS, TARGETS, Feeds
 from furrow.sources.store import SCHEMAS, Store
 
@@ -54,23 +55,27 @@ def stored_form(feeds: Feeds, name: str, suppliers: DataFrame | None) -> DataFra
     raise ValueError(name)
 
 
-def rewrite(store: Store, feeds: Feeds, name: str) -> int:
-    """Replace the table of one feed by its stored form; returns the number of rows."""
+def rewrite(store: Store, feeds: Feeds, name: str) -> str:
+    """Replace the table of one feed by its stored form; returns the folder written."""
     suppliers = None if name == SUPPLIERS else store.read("suppliers")
-    store.replace(TABLE_OF[name], stored_form(feeds, name, suppliers))
-    return store.count(TABLE_OF[name])
+    return store.replace(TABLE_OF[name], stored_form(feeds, name, suppliers))
 
 
 def full_load(spark: SparkSession, feeds: Feeds, store: Store) -> DataFrame:
-    """All-or-nothing load: (table_name, status, rows_written) for the five tables."""
+    """All-or-nothing load: (table_name, status, rows_written) for the five tables.
+
+    A refused line, or a write that fails at any table, leaves all five as they were.
+    """
     gate = audit.load_gate_report(spark, feeds)
     failed = gate.filter(~F.col("passed")).limit(1).count() > 0
     rows = []
     if failed:
         rows = [(TABLE_OF[n], "rejected", 0) for n in LOAD_ORDER]
     else:
-        for name in LOAD_ORDER:
-            rows.append((TABLE_OF[name], "loaded", rewrite(store, feeds, name)))
+        with store.one_commit():
+            for name in LOAD_ORDER:
+                rewrite(store, feeds, name)
+                rows.append((TABLE_OF[name], "loaded", store.count(TABLE_OF[name])))
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint")
 
 
@@ -90,65 +95,40 @@ def quarantine_load(
     uninterrupted run, generated ids included.
     """
     run_id = run_id or uuid.uuid4().hex
-    done = store.finished(run_id, last="rejected_rows")
-    parent, children = LOAD_ORDER[0], LOAD_ORDER[1:]
-    if TABLE_OF[parent] not in done:
-        store.log_finished(run_id, TABLE_OF[parent], rewrite(store, feeds, parent))
-    if on_table_written:
-        on_table_written(TABLE_OF[parent])
-
-    # The child tables depend only on the stored suppliers, so their write
-    # jobs run side by side; they are logged in load order as they finish.
-    todo = [n for n in children if TABLE_OF[n] not in done]
-    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
-        pending = {n: pool.submit(rewrite, store, feeds, n) for n in todo}
-        for name in children:
+    with store.one_commit():
+        done = store.take_over(run_id, last="rejected_rows")
+
+        def finish(name: str, folder: str | None) -> None:
             table = TABLE_OF[name]
-            if name in pending:
-                store.log_finished(run_id, table, pending[name].result())
+            if folder:
+                store.log_finished(run_id, table, store.count(table), folder)
             if on_table_written:
                 on_table_written(table)
-    # One pass over the feeds gives both the reject table and the summary;
-    # it is kept (memory, then disk) only for the rest of this load.
-    lines = line_outcomes(feeds, store.read("suppliers")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if "rejected_rows" not in done:
-            refused = lines.filter("refused").dropDuplicates(["table_name", "batch_no", "line_no"])
-            store.replace("rejected_rows", refused)
-            store.log_finished(run_id, "rejected_rows", store.count("rejected_rows"))
-        return summarize(spark, lines, store)
-    finally:
-        lines.unpersist()
-
-
-def line_outcomes(feeds: Feeds, suppliers: DataFrame) -> DataFrame:
-    """Per feed row: its line, whether it is refused, and the first reason."""
-    return all_line_problems(feeds, suppliers).selectExpr(
-        "table_name",
-        "batch_no",
-        "line_no",
-        "size(problems) > 0 AS refused",
-        "get(problems, 0).rule AS reason",
-        "get(problems, 0).column_name AS column_name",
-        "received_at",
-    )
 
+        def load(name: str) -> str | None:
+            return None if TABLE_OF[name] in done else rewrite(store, feeds, name)
+
+        parent, children = LOAD_ORDER[0], LOAD_ORDER[1:]
+        finish(parent, load(parent))
+        # The child tables depend only on the stored suppliers, so they are written side by side.
+        with ThreadPoolExecutor(max_workers=len(children)) as pool:
+            for name, written in [(name, pool.submit(load, name)) for name in children]:
+                finish(name, written.result())
+
+        # Only refused lines are kept for the summary, with the number of their copies.
+        refused = refused_lines(feeds, store.read("suppliers"), copies=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            folder = store.replace("rejected_rows", refused)
+            copies = {r[0]: r[1] for r in refused.groupBy("table_name").agg(F.sum("copies")).collect()}
+        finally:
+            refused.unpersist()
+        store.log_finished(run_id, "rejected_rows", store.count("rejected_rows"), folder)
 
-def summarize(spark: SparkSession, lines: DataFrame, store: Store) -> DataFrame:
-    """Accepted (stored), rejected and skipped feed rows per stored table."""
-    per_feed = lines.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("refused").alias("rejected_rows")
-    ).collect()
     rows = []
-    for r in per_feed:
-        accepted = store.count(TABLE_OF[r["table_name"]])
-        rows.append((TABLE_OF[r["table_name"]], accepted, r["rejected_rows"], r["rows"] - accepted - r["rejected_rows"]))
-    order = {TABLE_OF[n]: i for i, n in enumerate(LOAD_ORDER)}
-    rows.sort(key=lambda r: order[r[0]])
-    return spark.createDataFrame(
-        rows, "table_name string, accepted_rows bigint, rejected_rows bigint, skipped_rows bigint"
-    )
-
+    for name in LOAD_ORDER:
+        accepted, rejected = store.count(TABLE_OF[name]), copies.get(name, 0)
+        rows.append((TABLE_OF[name], accepted, rejected, feeds[name].count() - accepted - rejected))
+    return spark.createDataFrame(rows, "table_name string, accepted_rows bigint, rejected_rows bigint, skipped_rows bigint")
 
 
 # --- later deliveries -------------------------------------------------------------
@@ -172,8 +152,6 @@ def insert_if_absent(store: Store, feeds: Feeds, name: str, delivery: DataFrame)
     if name == ORDERS:
         lines = lines.join(store.read("suppliers").select("supplier_id"), "supplier_id", "left_semi")
     fresh = new_rows(store.read(table), lines, keys, payload).select(*SCHEMAS[table].fieldNames())
-    # The stored files are listed when the plan is made, so appending to the
-    # table this plan reads is safe.
     store.append(table, fresh)
 
 
@@ -222,14 +200,28 @@ def incremental_load(
     return store.read(table)
 
 
+# --- delivered files ----------------------------------------------------------------
+
+def load_delivered_files(spark: SparkSession, path: str, store: Store) -> DataFrame:
+    """Row-level load of all tables from CSV deliveries, ``path/<feed>/batch_no=N/`` for each feed.
+
+    The lines are numbered by their position in the delivery and kept as read, as the tables ``delivered_<feed>``;
+    these are what the checks and loads read.  Returns the summary of the load.
+    """
+    with store.one_commit():
+        for name in LOAD_ORDER:
+            store.replace(f"delivered_{name}", read_feed_files(spark, f"{path}/{name}", name))
+        delivered = {name: spark.read.parquet(store.path(f"delivered_{name}")) for name in LOAD_ORDER}
+        return quarantine_load(spark, Feeds(spark, **delivered), store)
+
+
 # --- a short list of records supplied with a job ------------------------------------
 
 def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str, ...]], name: str = ORDERS) -> DataFrame:
     """Listed records as one more delivery after every file of ``feed``.
 
     Each record has the data columns of the feed ``name`` as text, in file
-    order; list position is the line number.  Ids that are not whole numbers
-    become missing, so the line is refused.
+    order; list position is the line number.
     """
     next_batch = (feed.agg(F.max("batch_no")).first()[0] or 0) + 1
     columns = FEEDS[name].columns
@@ -237,7 +229,7 @@ def manual_delivery(spark: SparkSession, feed: DataFrame, rows: list[tuple[str,
         [(i + 1, *r) for i, r in enumerate(rows)], ", ".join(["line_no bigint", *(f"{c} string" for c in columns)])
     )
     return listed.selectExpr(
-        *[f"{strict_integer(c)} AS {c}" if c in ("order_id", "supplier_id") else c for c in columns],
+        *columns,
         f"CAST({next_batch} AS INT) AS batch_no",
         "line_no",
         "current_timestamp() AS received_at",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.money import percent_of
@@ -99,6 +99,31 @@ def regional_performance(orders: DataFrame, targets: DataFrame, quarter: str) ->
     return with_percent(revenue, quarter_targets, ["region"]).select(*REGIONAL_PERFORMANCE_COLUMNS)
 
 
+def quarterly_reports(orders: DataFrame, targets: DataFrame, quarter: str) -> tuple[DataFrame, DataFrame]:
+    """The performance report and the top suppliers, both from one sum per supplier, so that orders are read once."""
+    revenue = revenue_by_supplier(orders, quarter).drop("order_count")
+    by_region = revenue.groupBy("region").agg(F.sum("total_revenue").cast("decimal(22,2)").alias("actual_revenue"))
+    quarter_targets = targets_for(targets, quarter).select("region", "target_amount")
+    performance = with_percent(by_region, quarter_targets, ["region"]).select(*REGIONAL_PERFORMANCE_COLUMNS)
+    best = top_k(revenue, "region", "total_revenue", 3, rank_col="regional_rank")
+    return performance, best.select(*TOP_SUPPLIER_COLUMNS)
+
+
+def target_progress(orders: DataFrame, targets: DataFrame, quarter: str) -> DataFrame:
+    """Each region's revenue from the first day of ``quarter`` to each day of it, and what its target still lacks.
+
+    Every target of the quarter has a row for every day, with or without orders.
+    """
+    start, end = quarter_bounds(quarter)
+    daily = in_quarter(orders, quarter).groupBy("region", F.col("order_date").alias("day")).agg(F.sum("total_price").alias("revenue"))
+    days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    rows = targets_for(targets, quarter).select("region", "target_amount", days).join(daily, ["region", "day"], "left")
+    to_date = F.sum("revenue").over(Window.partitionBy("region").orderBy("day"))
+    rows = rows.withColumn("revenue_to_date", F.coalesce(to_date, F.lit(0)).cast("decimal(22,2)"))
+    remaining = (F.col("target_amount") - F.col("revenue_to_date")).cast("decimal(23,2)").alias("remaining")
+    return rows.select("region", "day", "revenue_to_date", "target_amount", remaining)
+
+
 def with_quarter(orders: DataFrame) -> DataFrame:
     return orders.withColumn("quarter", quarter_label(F.col("order_date")))
 
@@ -270,6 +295,13 @@ ORDERS_IN_PERIOD_SQL = statement(
     "WHERE order_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'"
 )
 TARGETS_FOR_QUARTER_SQL = statement(f"SELECT region, quarter, target_amount FROM tgt WHERE quarter = '{_Q}'")
+TARGET_PROGRESS_SQL = statement(
+    f""", progress AS (
+  SELECT t.region, CAST(d.day AS DATE) AS day, t.target_amount,
+         CAST(coalesce((SELECT sum(o.total_price) FROM ord o WHERE o.region = t.region AND {_IN_Q} AND o.order_date <= d.day), 0) AS DECIMAL(22,2)) AS revenue_to_date
+  FROM tgt t, (SELECT unnest(generate_series(DATE '2025-10-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS day) d WHERE t.quarter = '{_Q}')
+SELECT region, day, revenue_to_date, target_amount, CAST(target_amount - revenue_to_date AS DECIMAL(23,2)) AS remaining FROM progress"""
+)
 QUARTER_BOUNDS_SQL = statement(
     """SELECT quarter,
        CASE WHEN regexp_full_match(quarter, '[0-9]{4}-Q[1-4]')

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from furrow.functions.parse import strict_integer
 from furrow.functions.text import missing_to_null
 from furrow.sources.feeds import FEEDS, feed_schema
 
@@ -66,7 +65,7 @@ def read_feed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Delivery folders ``path/batch_no=N/`` as the feed ``name``, ready for every load.
 
     Lines are numbered through the files of a delivery in order of file name. A file's modification time stands for
-    the receipt time. An id that is not a whole number becomes missing, so that the checks refuse its line.
+    the receipt time. All data columns are text, ids included, and are taken by position whatever the header says.
     """
     # Each file is read in order by one task, so ids that rise within a task number its lines.
     lines = _delivered(spark, path, list(FEEDS[name].columns)).select(
@@ -79,9 +78,7 @@ def read_feed_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     earlier = Window.partitionBy("batch_no").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     numbered = lines.join(files, ["batch_no", "file"]).withColumn("line_no", F.expr("place - first + before + 1"))
-    layout = feed_schema(name)
-    ids = {f.name for f in layout if f.name in FEEDS[name].columns and f.dataType.typeName() == "long"}
-    return numbered.selectExpr(*[f"{strict_integer(c)} AS {c}" if c in ids else c for c in layout.fieldNames()])
+    return numbered.select(*feed_schema(name).fieldNames())
 
 
 # Reference statements (DuckDB) of what reading the written delivery files gives back.

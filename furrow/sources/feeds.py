@@ -96,7 +96,7 @@ LOAD_ORDER = (SUPPLIERS, ORDERS, TARGETS, CERTS, HARVESTS)
 
 
 # Column types as delivered: ids are integers, everything else is text.
-_ID_COLUMNS = {"supplier_id", "order_id"}
+ID_COLUMNS = {"supplier_id", "order_id"}
 _ARRIVAL_FIELDS = [
     StructField("batch_no", IntegerType()),
     StructField("line_no", LongType()),
@@ -106,7 +106,7 @@ _ARRIVAL_FIELDS = [
 
 def feed_schema(name: str) -> StructType:
     """The declared layout of a feed: its data columns, then the arrival columns."""
-    data = [StructField(c, LongType() if c in _ID_COLUMNS else StringType()) for c in FEEDS[name].columns]
+    data = [StructField(c, LongType() if c in ID_COLUMNS else StringType()) for c in FEEDS[name].columns]
     return StructType(data + _ARRIVAL_FIELDS)
 
 

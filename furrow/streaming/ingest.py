@@ -3,10 +3,11 @@
 Each micro-batch is a few whole deliveries (see ``furrow.streaming.landing``)
 and is written by ``foreachBatch``.  After a restart Spark replays an
 unfinished micro-batch with the same number and the same deliveries, and
-writing it again changes nothing:
+writing it again changes nothing.  Rows and rejects of a micro-batch appear in
+one commit:
 
 * Orders are inserted if absent, so ids that the first attempt stored are
-  skipped.  Stored files are never rewritten.
+  skipped.
 * Harvests and refused lines are a named part of their table, which a replay
   replaces.  Harvest ids continue above the highest id outside that part.
 """
@@ -41,9 +42,10 @@ def order_batch_writer(store: Store, landing: str, checkpoint: str) -> BatchFunc
     def write(announced: DataFrame, epoch: int) -> None:
         lines = announced_lines(announced, landing, ORDERS)
         feeds = Feeds(store.spark, **{ORDERS: lines})
-        insert_if_absent(store, feeds, ORDERS, lines)
-        refused = refused_lines(feeds, store.read("suppliers"), names=(ORDERS,))
-        store.write_part("rejected_rows", _part(checkpoint, epoch), refused)
+        with store.one_commit():
+            insert_if_absent(store, feeds, ORDERS, lines)
+            refused = refused_lines(feeds, store.read("suppliers"), names=(ORDERS,))
+            store.write_part("rejected_rows", _part(checkpoint, epoch), refused)
 
     return write
 
@@ -57,8 +59,9 @@ def harvest_batch_writer(store: Store, landing: str, checkpoint: str) -> BatchFu
         suppliers = store.read("suppliers")
         top = store.read_without_part("harvest_log", part).agg(F.max("harvest_id")).first()[0] or 0
         numbered = assign_ids(acc.kept_harvests(feeds, suppliers), "harvest_id", start=top + 1)
-        store.write_part("harvest_log", part, numbered.select(*SCHEMAS["harvest_log"].fieldNames()))
-        store.write_part("rejected_rows", part, refused_lines(feeds, suppliers, names=(HARVESTS,)))
+        with store.one_commit():
+            store.write_part("harvest_log", part, numbered.select(*SCHEMAS["harvest_log"].fieldNames()))
+            store.write_part("rejected_rows", part, refused_lines(feeds, suppliers, names=(HARVESTS,)))
 
     return write
 

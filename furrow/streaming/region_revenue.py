@@ -30,9 +30,10 @@ def track_region_revenue(
     wrap: Callable[[BatchFunction], BatchFunction] | None = None,
 ) -> DataFrame:
     """Run the revenue stream over everything stored so far; returns the current result."""
-    version = store.path("orders")
+    # Only committed folders are read. The first is new after every load that replaces the table.
+    first, *_ = names = [folder.rsplit("/", 1)[1] for folder in store.folders("orders")]
     stream = spark.readStream.schema(SCHEMAS["orders"]).option("maxFilesPerTrigger", files_per_trigger)
-    orders = stream.parquet(version).join(store.read("suppliers").select("supplier_id", "region"), "supplier_id")
+    orders = stream.parquet(f"{store.root}/orders/{{{','.join(names)}}}").join(store.read("suppliers").select("supplier_id", "region"), "supplier_id")
 
     def write(result: DataFrame, epoch: int) -> None:
         store.replace(REGION_REVENUE, result)
@@ -42,7 +43,7 @@ def track_region_revenue(
         .writeStream.queryName("region_revenue")
         .outputMode("complete")
         .foreachBatch(wrap(write) if wrap else write)
-        .option("checkpointLocation", f"{checkpoint}/{version.rsplit('/', 1)[1]}")
+        .option("checkpointLocation", f"{checkpoint}/{first}")
         .trigger(availableNow=True)
         .start()
     )

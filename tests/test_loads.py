@@ -1,9 +1,11 @@
 """Loads into a store: all-or-nothing, row-level with rejects, later deliveries, restarts."""
 
 import os
+import re
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.plans import accepted as acc
@@ -18,7 +20,7 @@ from .test_reports import ORDERS, SUPPLIERS, TARGETS
 
 @pytest.fixture()
 def store(spark, scratch, request):
-    return Store(spark, os.path.join(scratch, "stores", request.node.name))
+    return Store(spark, os.path.join(scratch, "stores", re.sub(r"\W", "-", request.node.name)))
 
 
 def base_feeds(spark, **override):
@@ -58,6 +60,42 @@ def test_clean_batch_loads_and_bad_batch_changes_nothing(spark, store):
     assert {t: table(store, t) for t in before} == before
 
 
+@pytest.mark.parametrize("table_name", ["suppliers", "orders", "sales_targets", "certifications", "harvest_log"])
+def test_a_write_that_fails_at_any_table_leaves_all_as_they_were(spark, store, monkeypatch, table_name):
+    first, tables = base_feeds(spark), ("suppliers", "orders", "sales_targets", "certifications", "harvest_log")
+    loads.full_load(spark, first, store)
+    before = {t: table(store, t) for t in tables}
+    more = base_feeds(
+        spark,
+        farm_registry=feed(spark, "farm_registry", [*SUPPLIERS, (70, "Yew", "North")]),
+        order_feed=feed(spark, "order_feed", [*ORDERS, (70, 70, "2024-01-09", "8.00")]),
+    )
+    write = Store._write
+
+    def fail(self, name, df, partition_by=None):
+        if name == table_name:
+            df = self.spark.range(1).select(*(F.expr("raise_error('disk full')").alias(c) for c in df.columns))
+        return write(self, name, df, partition_by)
+
+    monkeypatch.setattr(Store, "_write", fail)
+    for load in (loads.full_load, loads.quarantine_load) if table_name == "orders" else (loads.full_load,):
+        with pytest.raises(Exception, match="disk full"):
+            load(spark, more, store)
+        assert {t: table(store, t) for t in tables} == before
+    monkeypatch.undo()
+    loads.full_load(spark, more, store)
+    assert store.count("suppliers") == len(before["suppliers"]) + 1 and store.count("orders") == len(before["orders"]) + 1
+
+
+def test_of_two_commits_at_one_time_the_later_fails(spark, store):
+    other = Store(spark, store.root)
+    rows = spark.createDataFrame([(1, "Alder", "North")], "supplier_id long, farm_name string, region string")
+    with pytest.raises(Exception, match="(?i)exists"), store.one_commit():
+        store.replace("suppliers", rows)
+        other.replace("suppliers", rows.limit(0))
+    assert store.count("suppliers") == other.count("suppliers") == 0
+
+
 @pytest.mark.parametrize(
     "bad_line",
     [
@@ -173,7 +211,7 @@ def test_manual_rows_load_after_every_file(spark, store):
     orders = {r["order_id"]: r["total_price"] for r in loads.load_manual_orders(spark, feeds, store, rows).collect()}
     assert orders[40] == D("12.00") and orders[1] == D("300.00") and 41 not in orders and 42 not in orders
     reasons = sorted(r["reason"] for r in store.read("rejected_rows").collect())
-    assert reasons == ["missing", "unknown_supplier", "unparsable"]
+    assert reasons == ["unknown_supplier", "unparsable", "unparsable"]
 
 
 def test_checks_report_every_fault(spark):
@@ -224,7 +262,8 @@ def test_delivered_files_keep_the_order_of_lines(spark, scratch, small_dir):
     path, orders = os.path.join(scratch, "deliveries"), Feeds(spark, small_dir)["order_feed"]
     write_feed_files(orders, path, "order_feed")
     back = read_feed_files(spark, path, "order_feed")
-    assert back.dtypes == orders.dtypes
+    assert back.columns == orders.columns
+    back = back.select(*(F.col(name).cast(kind) for name, kind in orders.dtypes))
     rank = "SELECT batch_no, order_id, row_number() OVER (PARTITION BY batch_no ORDER BY line_no, order_id) AS place FROM {t}"
     want, got = (spark.sql(rank.format(t="{t}"), t=t) for t in (orders, back))
     assert want.exceptAll(got).isEmpty() and back.count() == orders.count()
@@ -239,3 +278,34 @@ def test_listed_harvests_are_appended_and_bad_ones_refused(spark, store):
     got = loads.load_manual_rows(spark, feeds, store, "harvest_feed", listed).orderBy("harvest_id").collect()
     assert [(r.harvest_id, r.supplier_id) for r in got] == [(1, 1), (2, 2)]
     assert store.read("rejected_rows").count() == 1
+
+
+def test_delivered_files_load_by_position_with_rejects(spark, scratch, store):
+    # Made-up deliveries. The first order file is split in two, and the headers name other columns.
+    files = {
+        "farm_registry/batch_no=1/a.csv": 'id,name,area\n1,"Smith, ""Jr""",North\n2,,South\n3x,Cedar,North\n',
+        "order_feed/batch_no=1/a.csv": "a,b,c,d\n10,1,2024-01-05,5\n",
+        "order_feed/batch_no=1/b.csv": "a,b,c,d\n10,1,2024-01-05,7\n11,one,2024-01-05,7\n,1,2024-01-05,7\n",
+        "order_feed/batch_no=2/a.csv": "a,b,c,d\n12,1,2024-02-30,7\n13,9,2024-02-03,7\n14,1,2024-02-03,-2.5\n",
+        "target_feed/batch_no=1/a.csv": "a,b,c\nNorth,2024-Q1,10\n",
+        "cert_feed/batch_no=1/a.csv": "a,b,c,d\n1,Organic,2024-01-01,\n",
+        "harvest_feed/batch_no=1/a.csv": "a,b,c,d\n1,Figs,2,2024-01-01\n1,Figs,2,2024-01-01\n",
+    }
+    path = os.path.join(scratch, "delivered")
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(path, name)), exist_ok=True)
+        with open(os.path.join(path, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    summary = {r[0]: tuple(r)[1:] for r in loads.load_delivered_files(spark, path, store).collect()}
+    assert summary == {"suppliers": (1, 2, 0), "orders": (2, 4, 1), "sales_targets": (1, 0, 0), "certifications": (1, 0, 0), "harvest_log": (2, 0, 0)}
+    assert table(store, "suppliers") == [(1, 'Smith, "Jr"', "North")]
+    assert [(r[0], r[3]) for r in table(store, "orders")] == [(10, D("5.00")), (14, D("-2.50"))]
+    rejects = store.read("rejected_rows").select("table_name", "batch_no", "line_no", "reason", "column_name")
+    assert sorted(map(tuple, rejects.collect())) == [
+        ("farm_registry", 1, 2, "missing", "farm_name"),
+        ("farm_registry", 1, 3, "unparsable", "supplier_id"),
+        ("order_feed", 1, 3, "unparsable", "supplier_id"),
+        ("order_feed", 1, 4, "missing", "order_id"),
+        ("order_feed", 2, 1, "unparsable", "order_date"),
+        ("order_feed", 2, 2, "unknown_supplier", "supplier_id"),
+    ]
