@@ -22,6 +22,8 @@ Template = Callable[[list[Message]], str]
 
 #: Control strings of :func:`marked_turns`.
 TURN, AFTER_ROLE, END = "###", ": ", "</turn>"
+#: Stands in for a turn's text to find out where the template puts it. It is made of private characters.
+PROBE = "\ue000\uf8ff\ue000"
 
 
 def marked_turns(messages: list[Message]) -> str:
@@ -80,7 +82,7 @@ def format_conversations(
 
     Returns the id, ``formatted``, ``loss`` (spans of the texts of role ``learned``, as code points with the end left
     out) and ``rewriting_turn``, the first turn at which the template changed what it had rendered before, else null.
-    A conversation with a rewriting turn has no loss spans. Control strings inside roles and texts are escaped. Null
+    A conversation with a rewriting turn has no loss spans, nor has a text that the template changes. Control strings inside roles and texts are escaped. Null
     roles and texts count as empty; rows of one turn number stand in order of role and text, null numbers first. Rows
     without an id form one conversation.
     """
@@ -95,10 +97,12 @@ def format_conversations(
             safe = [(escape(r, TURN, END, AFTER_ROLE), escape(t, TURN, END)) for r, t in raw]
             out, spans, rewriting = locate_turns(safe, template)
             loss = []
-            for (own, _), (_, content), (start, end) in zip(raw, safe, spans, strict=True):
-                at = out.rfind(content, start, end) if content else -1
-                if own == learned and at >= 0 and rewriting is None:
-                    loss.append({"start": at, "end": at + len(content)})
+            for k, (start, _) in enumerate(spans):
+                name, content = safe[k]
+                if raw[k][0] == learned and content and rewriting is None:
+                    at = template([*safe[:k], (name, PROBE)]).find(PROBE, start)
+                    if at >= 0 and out.startswith(content, at):
+                        loss.append({"start": at, "end": at + len(content)})
             texts.append(out)
             losses.append(loss)
             rewrites.append(rewriting)

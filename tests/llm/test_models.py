@@ -39,6 +39,15 @@ def test_conversations_can_be_read_back(spark):
         assert r.learned == "".join(text for role, text in own if role == "assistant")
 
 
+def test_the_loss_mask_covers_the_text_and_not_equal_markup(spark):
+    # Made-up answers that also occur in the template's markup.
+    answers = ["n", "turn", ">", "\n", "<", ":", " ", "assistant"]
+    rows = [(c, 0, "assistant", text) for c, text in enumerate(answers)]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    head = len("### assistant: ")
+    assert {r.conv_id: [tuple(s) for s in r.loss] for r in got} == {c: [(head, head + len(t))] for c, t in enumerate(answers)}
+
+
 def test_templates_that_rewrite_history_are_detected():
     def last_only(messages):
         return "".join(text if m == len(messages) - 1 else "-" for m, (_, text) in enumerate(messages))
