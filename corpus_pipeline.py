@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import decontaminate, exact_dedup, piece_encoding, quality, set_join
 from furrow.llm.frames import stored
+from furrow.llm.id_filter import may_be_in
 from furrow.llm.queries import GOOD, piece_model
 
 
@@ -37,7 +38,9 @@ def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     rows = groups.groupBy("row_id").agg(F.first(F.col("row_id") == F.col("keep_id")).alias("kept"), F.count("*").alias("n"))
     rows = stored(rows.filter("n > 1 OR NOT kept"))
     named = _named(docs)
-    once = named.join(rows, "row_id", "left_anti").select(docs.columns)
+    # Most texts are kept as they are, and need no shuffle to find that out.
+    listed = may_be_in(rows.select("row_id"))(F.col("row_id"))
+    once = named.filter(~listed).unionByName(named.filter(listed).join(rows, "row_id", "left_anti")).select(docs.columns)
     repeated = rows.filter("kept")
     if repeated.isEmpty():
         return once
