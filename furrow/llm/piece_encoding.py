@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 from furrow.llm.frames import add_columns
 
 MARK = "▁"
-#: Chunks and piece pairs that a worker remembers; each memory starts anew when full.
+#: Piece pairs that a worker remembers; the memory starts anew when full.
 REMEMBERED = 1 << 17
+#: Chunks in a worker's memory. When it is full it is set aside, and what is still in use moves to a new one.
+CHUNKS = 3 << 15
 
 _NEVER = float("-inf")
 _UTF8_ESCAPES = [f"<0x{b:02X}>" for b in range(256)]
@@ -72,6 +74,7 @@ class PieceEncoder:
         ]
         self.chunk = _chunk_pattern(self.score)
         self.chunks: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
 
     def _merges(self, piece: str) -> tuple[list[tuple[float, str, str]], bool]:
@@ -153,9 +156,11 @@ class PieceEncoder:
             return b"".join([known[c] for c in chunks])
         except KeyError:
             pass
-        if len(known) >= REMEMBERED:
-            known.clear()
-        new = {c: self._encode_chunk(c) for c in {c for c in chunks if c not in known}}
+        if len(known) >= CHUNKS:
+            self.earlier, known = known, {}
+            self.chunks = known
+        earlier = self.earlier
+        new = {c: earlier[c] if c in earlier else self._encode_chunk(c) for c in {c for c in chunks if c not in known}}
         ids = b"".join([new[c] if c in new else known[c] for c in chunks])
         known.update((c, i) for c, i in new.items() if len(c) <= 64)
         return ids
