@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, certificates, editions, export, layout, loads, stored_sql
+from furrow.plans import audit, certificates, editions, export, layout, loads, monthly, stored_sql
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.plans import suppliers as sup
@@ -262,6 +262,12 @@ def quarantine_load(
     return loads.quarantine_load(spark, Feeds(spark, feeds_dir), st, run_id)
 
 
+def monthly_load(spark: SparkSession, feeds_dir: str, through: int | None = None, store: str | None = None) -> DataFrame:
+    """Load the months delivered since the last call into all tables; without a ``store``, all months into a new one."""
+    st = _store(spark, feeds_dir, store, f"monthly_load/{uuid.uuid4().hex}")
+    return monthly.load_months(st, Feeds(spark, feeds_dir), through)
+
+
 def incremental_order_load(
     spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
 ) -> DataFrame:

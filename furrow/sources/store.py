@@ -79,6 +79,7 @@ SCHEMAS: dict[str, StructType] = {
     "performance_editions": _schema(
         "quarter string, batch_no int, region string, actual_revenue decimal(22,2), target_amount decimal(12,2), percent_of_target decimal(20,2)"
     ),
+    "monthly_loads": _schema("batch_no int, table_name string, new_rows bigint, released_rows bigint, waiting_rows bigint"),
     "published_editions": _schema("quarter string, batch_no int"),
 }
 LOAD_LOG = _schema("run_id string, table_name string, rows_written bigint, folder string, finished_at timestamp")
