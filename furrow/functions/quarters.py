@@ -17,6 +17,11 @@ def quarter_label(date: Column) -> Column:
     return F.format_string("%04d-Q%d", F.year(date), F.quarter(date))
 
 
+def quarter_number(date: Column) -> Column:
+    """Quarters since the year 0, so that consecutive quarters have consecutive numbers."""
+    return F.year(date) * 4 + F.quarter(date) - 1
+
+
 def label_start(label: Column) -> Column:
     """First day of a well-formed label's quarter; null for any other text."""
     year = F.substring(label, 1, 4).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, certificates, editions, export, layout, loads, monthly, stored_sql
+from furrow.plans import audit, certificates, duplicates, editions, export, forecast, layout, loads, monthly, stored_sql
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.plans import suppliers as sup
@@ -25,6 +25,7 @@ from furrow.sources import csv_files
 from furrow.sources.store import STORED_TABLES, Store, default_store_root
 
 DEFAULT_QUARTER = "2025-Q4"
+COMING_QUARTER = "2026-Q1"
 
 
 def order_facts(feeds: Feeds) -> DataFrame:
@@ -336,6 +337,17 @@ def supplier_scorecard(spark: SparkSession, feeds_dir: str, quarter: str = DEFAU
     return sup.supplier_scorecard(acc.accepted_suppliers(feeds), acc.accepted_orders(feeds), harvests, certificates, quarter)
 
 
+def duplicate_suppliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Farms that are probably registered under several supplier ids."""
+    return duplicates.duplicate_suppliers(acc.accepted_suppliers(Feeds(spark, feeds_dir)))
+
+
+def revenue_forecast(spark: SparkSession, feeds_dir: str, quarter: str = COMING_QUARTER) -> DataFrame:
+    """Each region's expected revenue in a coming quarter against its target."""
+    feeds = Feeds(spark, feeds_dir)
+    return forecast.revenue_forecast(order_facts(feeds), acc.accepted_targets(feeds), quarter)
+
+
 def active_suppliers_any_period(spark: SparkSession, feeds_dir: str, store: str | None = None) -> DataFrame:
     """Active suppliers per region over any run of quarters, from summaries stored per quarter."""
     st = _store(spark, feeds_dir, store, "active_suppliers_any_period")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,3 +23,19 @@ def build_session(master: str | None = None, app: str = "furrow", **conf: str) -
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """``table`` computed once and kept in the checkpoint folder, which all nodes must share.
+
+    ``spark.checkpoint.dir`` names the folder.  A local session may leave it
+    out and gets one beside its warehouse.
+    """
+    spark = table.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
+        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-checkpoints")
+    return table.checkpoint()
