@@ -2,12 +2,14 @@
 
 Fixed patterns find what is certain. For everything else that looks alike, several labelers vote: the pattern's own
 test, lists of known values, and the words before it. Expectation-maximisation estimates from all votes how far each
-labeler can be trusted, and the resulting probabilities train the classifier that decides on each further span.
+labeler can be trusted. The resulting probabilities train the classifier that decides on each further span. It never
+sees the votes, only the form of the span and the words around it, so it also judges where the labelers know nothing.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +47,13 @@ _OTHER_USE = re.compile(r"\b(?:order|invoice|isbn|version|serial|part|item|id|re
 _MAIL_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk", "it", "nl", "eu", "io"}
 _CARD_STARTS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65")
 
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+#: Numbers that traits of spans are hashed to.
+TRAITS = 1 << 14
+#: Spans that the classifier is fitted to, at most. The labelers' reliabilities come from all spans.
+SAMPLE = 20_000
+
 Span = tuple[str, int, int]
 
 
@@ -97,8 +106,23 @@ def _place(span: Span) -> tuple[int, int]:
 def _possible_spans(text: str, certain: list[Span]) -> list[Span]:
     """Spans of the looser forms that overlap no certain one."""
     found = [(kind, *m.span()) for kind, p in (("email", _SPELLED_EMAIL), ("phone", _LOCAL_PHONE), ("card", _OTHER_CARD)) for m in p.finditer(text)]
-    taken = np.array([(s, e) for _, s, e in certain]).reshape(-1, 2)
-    return [f for f in found if not ((taken[:, 0] < f[2]) & (f[1] < taken[:, 1])).any()]
+    starts = np.array([s for _, s, _ in certain])
+    ends = np.maximum.accumulate(np.array([0, *(e for _, _, e in certain)]))
+    return [f for f in found if ends[np.searchsorted(starts, f[2])] <= f[1]]
+
+
+def _traits(text: str, span: Span) -> list[int]:
+    """What the classifier sees of a span, as numbers: its form, and the words around it.
+
+    What the lists of known values look at is left out, or the classifier would only repeat their votes.
+    """
+    kind, start, end = span
+    own = text[start:end]
+    form = _LETTERS.sub("a", re.sub("[0-9]", "9", own[:64]))
+    near = _LETTERS.findall(text[max(start - 48, 0) : start].lower())[-3:]
+    after = _LETTERS.findall(text[end : end + 24].lower())[:1]
+    names = [kind, f"{kind} form {form}", *(f"{kind} before {w}" for w in near), *(f"{kind} after {w}" for w in after)]
+    return sorted({zlib.crc32(n.encode()) % TRAITS for n in names})
 
 
 def _votes(text: str, span: Span, certain: bool) -> str:
@@ -122,50 +146,49 @@ def _votes(text: str, span: Span, certain: bool) -> str:
 def estimate(votes: dict[tuple[str, str], int], rounds: int = 50) -> dict[tuple[str, str], float]:
     """Probability of personal data for each kind and vote, by expectation-maximisation over how often each occurs.
 
-    Each labeler has two unknown chances, of ``+`` and of ``-``, for personal data and for other text. Certain spans
-    anchor the first class. Everything else starts from the majority of its votes.
+    Each labeler has two unknown chances of a ``+`` among its opinions: for personal data and for other text. No
+    opinion says nothing either way. Each kind has its own share of personal data. All start from the votes' majority.
     """
+    if not votes:
+        return {}
     keys = sorted(votes)
     n = np.array([votes[k] for k in keys], dtype=np.float64)
-    signs = np.array([["-0+".index(v) for v in k[1]] for k in keys]).reshape(len(keys), -1)
-    sure = np.array([k[1][0] == "+" for k in keys])
-    share = np.clip(0.5 + 0.2 * (signs - 1).sum(axis=1), 0.05, 0.95)
+    kind = np.array([KINDS.index(k) for k, _ in keys], dtype=np.int64)
+    signs = np.array([["-0+".index(v) - 1 for v in k[1]] for k in keys])
+    share = np.clip(0.5 + 0.2 * signs.sum(axis=1), 0.05, 0.95)
     for _ in range(rounds):
-        share[sure] = 0.999
-        log_odds = np.log((share @ n + 1) / ((1 - share) @ n + 1)) * np.ones(len(keys))
-        for labeler in range(1, signs.shape[1]):
-            chance = [np.bincount(signs[:, labeler], n * s, minlength=3) + 1 for s in (share, 1 - share)]
-            log_odds += np.log(chance[0] / chance[0].sum() / (chance[1] / chance[1].sum()))[signs[:, labeler]]
-        # The pattern's own opposition counts like one more labeler's.
-        log_odds -= 2.0 * (signs[:, 0] == 0)
+        log_odds = np.log((np.bincount(kind, n * share, minlength=4) + 1) / (np.bincount(kind, n * (1 - share), minlength=4) + 1))[kind]
+        for sign in signs.T:
+            yes = [(n * s)[sign > 0].sum() + start for s, start in ((share, 2), (1 - share, 1))]
+            no = [(n * s)[sign < 0].sum() + start for s, start in ((share, 1), (1 - share, 2))]
+            right, wrong = yes[0] / (yes[0] + no[0]), yes[1] / (yes[1] + no[1])
+            log_odds += np.select([sign > 0, sign < 0], [np.log(right / wrong), np.log((1 - right) / (1 - wrong))])
         share = 1 / (1 + np.exp(-np.clip(log_odds, -20, 20)))
-    share[sure] = 0.999
     return dict(zip(keys, share.tolist(), strict=True))
 
 
-def _features(keys: list[tuple[str, str]]) -> np.ndarray:
-    columns = [[k == kind for kind in KINDS] + [v == s for v in votes[1:] for s in "-+"] + [votes[0] == "-"] for k, votes in keys]
-    return np.array(columns, dtype=np.float64).reshape(len(keys), -1)
+def train_classifier(traits: list[list[int]], target: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Weights of a logistic model that gives spans with these traits their estimated probabilities."""
+    weights = np.zeros(TRAITS)
+    if not traits:
+        return weights
+    sizes = [len(t) for t in traits]
+    row, trait = np.repeat(np.arange(len(traits)), sizes), np.concatenate(traits)
+    # No curve of the loss is steeper than this, so every step goes down.
+    steepest = max(sizes) * np.bincount(trait, minlength=TRAITS) / 4 + 1
+    for _ in range(steps):
+        miss = target - _chance(np.bincount(row, weights[trait], minlength=len(traits)))
+        weights += (np.bincount(trait, miss[row], minlength=TRAITS) - 0.1 * weights) / steepest
+    return weights
 
 
-def train_classifier(votes: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
-    """A logistic model over kind, known values and context, fitted to the estimated probabilities of all spans."""
-    if not votes:
-        return {}
-    target = estimate(votes)
-    keys = sorted(votes)
-    x, y = _features(keys), np.array([target[k] for k in keys])
-    weight, theta = np.array([votes[k] for k in keys], dtype=np.float64), np.zeros(x.shape[1])
-    weight /= weight.sum()
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(x @ theta, -20, 20)))
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(theta)) * 1e-3
-        theta += np.linalg.solve(curve, x.T @ (weight * (y - p)) - 1e-3 * theta)
-    return dict(zip(keys, (1 / (1 + np.exp(-np.clip(x @ theta, -20, 20)))).tolist(), strict=True))
+def _chance(log_odds: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -20, 20)))
 
 
 _PARTS = [("kind", pa.string(), T.StringType()), ("start", pa.int32(), T.IntegerType()), ("end", pa.int32(), T.IntegerType())]
 _PARTS += [("certain", pa.bool_(), T.BooleanType()), ("votes", pa.string(), T.StringType())]
+_PARTS += [("traits", pa.list_(pa.int32()), T.ArrayType(T.IntegerType()))]
 _CANDIDATES = T.ArrayType(T.StructType([T.StructField(n, t) for n, _, t in _PARTS]))
 
 
@@ -176,26 +199,31 @@ def _candidates(column: pa.Array) -> list[pa.Array]:
         sure = certain_spans(text)
         maybe = _possible_spans(text, sure) if _HINT.search(text) else []
         rows = [(s, True) for s in sure] + [(s, False) for s in maybe]
-        out.append([dict(zip(("kind", "start", "end", "certain", "votes"), (*s, c, _votes(text, s, c)), strict=True)) for s, c in rows])
+        out.append([dict(zip([n for n, _, _ in _PARTS], (*s, c, _votes(text, s, c), _traits(text, s)), strict=True)) for s, c in rows])
     return [pa.array(out, pa.list_(pa.struct([(n, t) for n, t, _ in _PARTS])))]
 
 
-def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
+def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """Spans of personal data in every document.
 
     Returns one row per document: the id and ``spans``, an array of ``kind``, ``start``, ``end`` (code points, end left
     out), ``certain`` and ``probability``, in order of start and kind. Spans of the fixed patterns are certain; others
-    are listed from a probability of ``least``. A null text counts as empty and has no spans.
+    are listed from a probability of ``least``. A null text counts as empty and has no spans. The classifier is fitted
+    to at most ``sample`` spans, chosen by a hash.
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     found = stored(add_columns(texts, ["text"], _candidates, [T.StructField("found", _CANDIDATES)]).drop("text"))
-    votes = found.select(F.explode("found").alias("f")).groupBy("f.kind", "f.votes").count().collect()
-    chance = train_classifier({(r.kind, r.votes): r["count"] for r in votes})
+    spans = found.select("id", F.explode("found").alias("f")).select("id", "f.*")
+    votes = spans.groupBy("kind", "votes").count().collect()
+    target = estimate({(r.kind, r.votes): r["count"] for r in votes})
+    chosen = spans.orderBy(F.xxhash64("id", "start", "kind"), "traits").select("kind", "votes", "traits").limit(sample).toArrow().to_pydict()
+    wanted = np.array([target[key] for key in zip(chosen["kind"], chosen["votes"], strict=True)])
+    weights = train_classifier(chosen["traits"], wanted)
 
     def decide(column: pa.Array) -> list[pa.Array]:
         out = []
         for spans in column.to_pylist():
-            rated = [s | {"probability": 1.0 if s["certain"] else chance[s["kind"], s["votes"]]} for s in spans]
+            rated = [s | {"probability": 1.0 if s["certain"] else float(_chance(weights[s["traits"]].sum()))} for s in spans]
             kept = [s for s in rated if s["certain"] or s["probability"] >= least]
             out.append(sorted(kept, key=lambda s: (s["start"], KINDS.index(s["kind"]))))
         return [pa.array(out, pa.list_(pa.struct([*((n, t) for n, t, _ in _PARTS[:4]), ("probability", pa.float64())])))]

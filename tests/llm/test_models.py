@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 
 from furrow.llm import chat
-from furrow.llm.personal_data import certain_spans, find_personal_data
+from furrow.llm.personal_data import certain_spans, estimate, find_personal_data
 from furrow.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts
 from furrow.llm.quality import train, with_quality
 from furrow.llm.queries import SITE_RULES, piece_model
@@ -82,3 +82,39 @@ def test_personal_data_keeps_certain_spans_and_adds_others(spark):
     table = spark.createDataFrame([(1, text), (2, None), (3, "a" * 200000)], "doc_id int, text string")
     got = {r.doc_id: [text[s.start : s.end] for s in r.spans if not s.certain] for r in find_personal_data(table).collect()}
     assert got == {1: ["+1 (234) 555-0199"], 2: [], 3: []}
+
+
+def test_every_labeler_is_trusted_as_far_as_it_is_right():
+    # Made-up votes: the first and second labeler agree with the truth 9 times in 10, the third one 7 times.
+    rng, votes, truth = random.Random(2), {}, {}
+    for _ in range(20000):
+        real = rng.random() < 0.4
+        vote = "".join("+" if real == (rng.random() < p) else "-" for p in (0.9, 0.9, 0.7))
+        votes["phone", vote] = votes.get(("phone", vote), 0) + 1
+        truth.setdefault(vote, []).append(real)
+    got = estimate(votes)
+    assert all(abs(got["phone", v] - np.mean(real)) < 0.12 for v, real in truth.items())
+    assert estimate({}) == {}
+
+
+def test_words_around_a_span_decide_where_the_labelers_cannot(spark):
+    # Made-up numbers: lot numbers mostly start with 0 or 1, as no phone number does; some start like one.
+    rng, rows = random.Random(4), []
+    for i in range(1200):
+        real = i % 2 == 0
+        first = rng.choice("2345") if real or i % 10 == 1 else rng.choice("01")
+        place = "my desk is" if real else "stored as lot"
+        rows.append((i, f"{place} {first}{rng.randint(10, 99)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)} today", real))
+    found = find_personal_data(spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")).collect()
+    got = {r.doc_id: len(r.spans) > 0 for r in found}
+    by_votes = {i: text.split("-")[0][-3] > "1" for i, text, _ in rows}
+    right = {name: np.mean([kept[i] == real for i, _, real in rows]) for name, kept in (("text", got), ("votes", by_votes))}
+    assert right["votes"] == 0.9 and right["text"] > 0.97
+
+
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses; the spelled ones lie between the others.
+    text = "a@b.example c (at) d.com " * 20000
+    spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().spans
+    assert len(spans) >= 20000 and sum(s.certain for s in spans) == 20000
+    assert find_personal_data(spark.createDataFrame([], "doc_id int, text string")).count() == 0
