@@ -119,6 +119,8 @@ def _traits(text: str, span: Span) -> list[int]:
     kind, start, end = span
     own = text[start:end]
     form = _LETTERS.sub("a", re.sub("[0-9]", "9", own[:64]))
+    if kind == "card":
+        form = f"{len(_digits(own))} digits, {'right' if passes_luhn(_digits(own)) else 'wrong'} checksum"
     near = _LETTERS.findall(text[max(start - 48, 0) : start].lower())[-3:]
     after = _LETTERS.findall(text[end : end + 24].lower())[:1]
     names = [kind, f"{kind} form {form}", *(f"{kind} before {w}" for w in near), *(f"{kind} after {w}" for w in after)]
@@ -129,7 +131,7 @@ def _votes(text: str, span: Span, certain: bool) -> str:
     """One sign per labeler: ``+`` for personal data, ``-`` against it, ``0`` for no opinion."""
     kind, start, end = span
     own, before = text[start:end], text[max(start - 24, 0) : start]
-    pattern = "+" if certain else "-" if kind == "card" and not passes_luhn(_digits(own)) else "0"
+    pattern = "+" if certain else "0" if kind != "card" else "+" if passes_luhn(_digits(own)) else "-"
     if kind == "email":
         known = "+" if re.split(r"[^A-Za-z0-9]+", own.rstrip(")] "))[-1].lower() in _MAIL_ENDINGS else "-"
     elif kind == "card":
