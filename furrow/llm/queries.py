@@ -75,7 +75,7 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a language model of all documents."""
-    return lm_scores.score_documents(_table(spark, folder, "documents"))
+    return lm_scores.score_corpus(_table(spark, folder, "documents"))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from furrow.llm import set_join
 from furrow.llm.decontaminate import cut_leaks, mark_leaks
 from furrow.llm.exact_dedup import exact_copies
 from furrow.llm.fm_index import FMIndex
-from furrow.llm.lm_scores import score_documents
+from furrow.llm.lm_scores import count_ngrams, score_corpus, score_documents
 from furrow.llm.set_join import similar_documents
 from furrow.llm.sharding import balanced, latest_map, shard_documents
 
@@ -105,31 +105,49 @@ def test_benchmark_passages_are_marked_and_cut(spark):
     assert cut[1] == "before, ! after" and cut[2] == "alpha beta gamma" and cut[3] is None
 
 
-def brute_scores(rows):
+def brute_scores(rows, corpus):
     words = {i: (t or "").lower().split() for i, t in rows}
-    one, two = Counter(w for x in words.values() for w in x), Counter(p for x in words.values() for p in zip(x, x[1:], strict=False))
-    total = sum(one.values())
+    counted = [(t or "").lower().split() for _, t in corpus]
+    one, two = Counter(w for x in counted for w in x), Counter(p for x in counted for p in zip(x, x[1:], strict=False))
+    total = max(sum(one.values()), 1)
 
     def score(x):
-        chances = [one[x[0]] / total]
-        chances += [two[a, b] / one[a] if two[a, b] else 0.4 * one[b] / total for a, b in zip(x, x[1:], strict=False)]
+        chances = [(one[x[0]] or 1) / total]
+        chances += [two[a, b] / one[a] if two[a, b] else 0.4 * (one[b] or 1) / total for a, b in zip(x, x[1:], strict=False)]
         return np.log(chances).mean()
 
     return {i: (len(x), pytest.approx(score(x)) if x else None) for i, x in words.items()}
 
 
-def test_scores_follow_the_definition(spark, texts):
-    for range_words in (1 << 21, 500):
-        got = score_documents(table(spark, texts), range_words=range_words).collect()
-        assert {r.doc_id: (r.n_words, r.score) for r in got} == brute_scores(texts)
-    assert score_documents(table(spark, texts).limit(0)).count() == 0
+def scores(frame):
+    return {r.doc_id: (r.n_words, r.score) for r in frame.collect()}
+
+
+def test_a_corpus_is_scored_by_its_own_counts(spark, texts):
+    want = brute_scores(texts, texts)
+    for frequent in (1 << 18, 20, 0):
+        assert scores(score_corpus(table(spark, texts, "gram string"), frequent=frequent)) == want
+    assert scores(score_documents(table(spark, texts), count_ngrams(table(spark, texts)))) == want
+    assert score_corpus(table(spark, texts).limit(0)).count() == 0
+
+
+def test_unseen_pairs_back_off_to_single_words(spark, texts):
+    counts = count_ngrams(table(spark, texts[:30]))
+    new = [*texts[30:], (900, "never seen words"), (901, "w1 never w2 w3"), (902, texts[0][1])]
+    assert scores(score_documents(table(spark, new, "word string"), counts)) == brute_scores(new, texts[:30])
+    assert scores(score_documents(table(spark, new[-3:]), counts.limit(0))) == brute_scores(new[-3:], [])
+    assert score_documents(table(spark, new).limit(0), counts).count() == 0
 
 
 def test_rare_words_of_a_large_vocabulary_have_their_own_counts(spark):
     # Made up: 40,000 words, of which the later ones are rarer, in texts that repeat some of their pairs.
     rows = [(k, " ".join(f"w{i}" for i in range(k * 100, k * 100 + 100)) + f" w{k} w{k + 1}" * (k % 3)) for k in range(400)]
-    got = score_documents(table(spark, rows)).collect()
-    assert {r.doc_id: (r.n_words, r.score) for r in got} == brute_scores(rows)
+    assert scores(score_corpus(table(spark, rows), frequent=1000)) == brute_scores(rows, rows)
+
+
+def test_documents_without_an_id_are_scored_as_one(spark):
+    got = score_corpus(table(spark, [(None, "a b"), (None, "a b"), (1, "a b")])).collect()
+    assert {r.doc_id: (r.n_words, round(r.score, 6)) for r in got} == {None: (4, -0.346574), 1: (2, -0.346574)}
 
 
 def test_shards_are_even_and_map_versions_change_little(spark, texts, tmp_path):
