@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import checks
 from furrow.operators.conform import conform
-from furrow.plans import audit, certificates, duplicates, editions, export, forecast, layout, loads, monthly, stored_sql
+from furrow.plans import audit, certificates, duplicates, editions, export, forecast, layout, loads, monthly, running_revenue, stored_sql
 from furrow.plans import accepted as acc
 from furrow.plans import reports as rep
 from furrow.plans import suppliers as sup
@@ -276,6 +276,16 @@ def incremental_order_load(
     return loads.incremental_load(spark, Feeds(spark, feeds_dir), st, ORDERS, first_batches)
 
 
+def revenue_after_deliveries(
+    spark: SparkSession, feeds_dir: str, first_batches: int = 36, store: str | None = None
+) -> DataFrame:
+    """Revenue per supplier and quarter, updated with the orders of each later delivery instead of summed anew."""
+    st = _store(spark, feeds_dir, store, "revenue_after_deliveries")
+    loads.incremental_load(spark, Feeds(spark, feeds_dir), st, ORDERS, first_batches)
+    running_revenue.update_revenue(st)
+    return running_revenue.supplier_revenue(st)
+
+
 def target_incremental_load(
     spark: SparkSession, feeds_dir: str, first_batches: int = 1, store: str | None = None
 ) -> DataFrame:
@@ -391,10 +401,15 @@ def quarterly_report_export(
     output_path: str | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Both reports on the stored tables, exported as one two-section CSV file."""
+    """Both reports on the stored tables, exported as one two-section CSV file.
+
+    They read the stored revenue of each supplier, to which only orders stored since the last report are added first.
+    """
     st = _loaded_store(spark, feeds_dir, store, "quarterly_report_export")
     path = output_path or f"{st.root}/exports/quarterly_report"
-    return export.quarterly_report_export(spark, stored_order_facts(st), st.read("sales_targets"), quarter, path)
+    running_revenue.update_revenue(st)
+    revenue = running_revenue.supplier_revenue(st, quarter)
+    return export.export_reports(spark, *rep.reports_on_revenue(revenue, st.read("sales_targets"), quarter), path)
 
 
 def regional_performance_csv(

@@ -98,7 +98,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def quarterly_report_export(spark: SparkSession, orders: DataFrame, targets: DataFrame, quarter: str, path: str) -> DataFrame:
     """Both quarterly reports in one file at ``path``; returns the written lines."""
-    lines = _materialized(report_lines(spark, *quarterly_reports(orders, targets, quarter)))
+    return export_reports(spark, *quarterly_reports(orders, targets, quarter), path)
+
+
+def export_reports(spark: SparkSession, performance: DataFrame, top: DataFrame, path: str) -> DataFrame:
+    lines = _materialized(report_lines(spark, performance, top))
     write_lines(lines, path)
     return lines
 

@@ -101,7 +101,12 @@ def regional_performance(orders: DataFrame, targets: DataFrame, quarter: str) ->
 
 def quarterly_reports(orders: DataFrame, targets: DataFrame, quarter: str) -> tuple[DataFrame, DataFrame]:
     """The performance report and the top suppliers, both from one sum per supplier, so that orders are read once."""
-    revenue = revenue_by_supplier(orders, quarter).drop("order_count")
+    return reports_on_revenue(revenue_by_supplier(orders, quarter), targets, quarter)
+
+
+def reports_on_revenue(revenue: DataFrame, targets: DataFrame, quarter: str) -> tuple[DataFrame, DataFrame]:
+    """Both reports from the revenue of each supplier in ``quarter``."""
+    revenue = revenue.select("supplier_id", "region", "farm_name", "total_revenue")
     by_region = revenue.groupBy("region").agg(F.sum("total_revenue").cast("decimal(22,2)").alias("actual_revenue"))
     quarter_targets = targets_for(targets, quarter).select("region", "target_amount")
     performance = with_percent(by_region, quarter_targets, ["region"]).select(*REGIONAL_PERFORMANCE_COLUMNS)

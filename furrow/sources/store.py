@@ -80,6 +80,7 @@ SCHEMAS: dict[str, StructType] = {
         "quarter string, batch_no int, region string, actual_revenue decimal(22,2), target_amount decimal(12,2), percent_of_target decimal(20,2)"
     ),
     "monthly_loads": _schema("batch_no int, table_name string, new_rows bigint, released_rows bigint, waiting_rows bigint"),
+    "quarter_revenue": _schema("supplier_id bigint, quarter string, total_revenue decimal(22,2), order_count bigint"),
     "published_editions": _schema("quarter string, batch_no int"),
 }
 LOAD_LOG = _schema("run_id string, table_name string, rows_written bigint, folder string, finished_at timestamp")
@@ -167,6 +168,9 @@ class Store:
             raise LookupError(f"table {table} was never written to {self.root}")
         return found
 
+    def part_names(self, table: str) -> set[str]:
+        return {p.name for p in self._parts() if p.table == table}
+
     def path(self, table: str) -> str:
         """The folder of a table that is only ever replaced as a whole."""
         (folder,) = self.folders(table)
@@ -222,6 +226,11 @@ class Store:
         """Add rows under a name of their own; writing the same part again replaces it."""
         self._put(table, part, self._write(table, df), keep=True)
 
+    def keep_parts(self, table: str, names: set[str]) -> None:
+        """Take the rows of all parts but ``names`` out of a table."""
+        with self._changing, self.one_commit():
+            self._open[:] = [p for p in self._open if p.table != table or p.name in names]
+
     # --- load log -----------------------------------------------------------
 
     def log_finished(self, run_id: str, table: str, rows: int, folder: str) -> None:
