@@ -9,13 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _pieces(batch: pa.RecordBatch, most: int | None) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of whole rows of at most ``most`` bytes; a larger row stands alone."""
+    if most is None or batch.nbytes <= most or batch.num_rows < 2:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from _pieces(batch.slice(0, half), most)
+    yield from _pieces(batch.slice(half), most)
+
+
 def add_columns(
-    table: DataFrame, inputs: list[str], compute: Callable[..., list[pa.Array]], fields: list[T.StructField]
+    table: DataFrame,
+    inputs: list[str],
+    compute: Callable[..., list[pa.Array]],
+    fields: list[T.StructField],
+    piece_bytes: int | None = None,
 ) -> DataFrame:
     """``table`` with the columns that ``compute`` makes from the ``inputs`` columns, batch by batch.
 
     The other columns pass through untouched, whatever they are called; a new column replaces an old one of
-    the same name. No rows move between tasks.
+    the same name. No rows move between tasks. With ``piece_bytes``, ``compute`` gets batches in pieces of that size,
+    and a worker holds the new columns of one piece only.
     """
     names = table.columns
     new = {f.name.lower() for f in fields}
@@ -25,8 +40,9 @@ def add_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(*(batch.column(i) for i in at))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=schema.names)
+            for piece in _pieces(batch, piece_bytes):
+                made = compute(*(piece.column(i) for i in at))
+                yield pa.RecordBatch.from_arrays([*piece.columns, *made], names=schema.names)
 
     kept = [(f"c{i}", n) for i, n in enumerate(names) if n.lower() not in new]
     made = [(f"n{i}", f.name) for i, f in enumerate(fields)]

@@ -31,6 +31,8 @@ MARK = "▁"
 REMEMBERED = 1 << 17
 #: Chunks in a worker's memory. When it is full it is set aside, and what is still in use moves to a new one.
 CHUNKS = 3 << 15
+#: Texts or ids that a worker turns into the other at a time.
+PIECE_BYTES = 1 << 20
 
 _NEVER = float("-inf")
 _UTF8_ESCAPES = [f"<0x{b:02X}>" for b in range(256)]
@@ -220,7 +222,7 @@ def encode_texts(documents: DataFrame, model: str, text: str = "text", limits: b
         first, last = (np.uint32(i).tobytes() if limits else b"" for i in (own.begin, own.end))
         return [pa.array([first + own.encode(x.as_py() or "") + last for x in column], pa.binary())]
 
-    return add_columns(documents, [text], encode, [T.StructField("ids", T.BinaryType())])
+    return add_columns(documents, [text], encode, [T.StructField("ids", T.BinaryType())], PIECE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -231,7 +233,7 @@ def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", to: str = "deco
         texts = (None if x.as_py() is None else own.decode(np.frombuffer(x.as_py(), "<u4")) for x in column)
         return [pa.array(texts, pa.string())]
 
-    return add_columns(encoded, [ids], decode, [T.StructField(to, T.StringType())])
+    return add_columns(encoded, [ids], decode, [T.StructField(to, T.StringType())], PIECE_BYTES)
 
 
 def unpacked(encoded: DataFrame, ids: str = "ids", to: str = "tokens") -> DataFrame:
@@ -240,4 +242,4 @@ def unpacked(encoded: DataFrame, ids: str = "ids", to: str = "tokens") -> DataFr
     def unpack(column: pa.Array) -> list[pa.Array]:
         return [pa.array([None if x.as_py() is None else np.frombuffer(x.as_py(), "<i4") for x in column], pa.list_(pa.int32()))]
 
-    return add_columns(encoded, [ids], unpack, [T.StructField(to, T.ArrayType(T.IntegerType()))])
+    return add_columns(encoded, [ids], unpack, [T.StructField(to, T.ArrayType(T.IntegerType()))], PIECE_BYTES)

@@ -4,9 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
+from pyspark.sql import types as T
 
 from furrow.llm import chat
+from furrow.llm.frames import add_columns
 from furrow.llm.personal_data import certain_spans, estimate, find_personal_data
 from furrow.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts
 from furrow.llm.quality import train, with_quality
@@ -28,6 +31,14 @@ def test_pieces_equal_the_library(spark):
     assert [r.decoded for r in out] == ["the cat", ""] and os.path.exists(piece_model())
 
 
+def test_large_batches_are_computed_in_pieces(spark):
+    rows = spark.range(1000).coalesce(1).selectExpr("id", "repeat('x', cast(id AS int)) AS text")
+    field = T.StructField("n", T.LongType())
+    out = add_columns(rows, ["text"], lambda c: [pa.array([c.nbytes] * len(c), pa.int64())], [field], piece_bytes=5000).collect()
+    assert [(r.id, len(r.text)) for r in out] == [(i, i) for i in range(1000)]
+    assert max(r.n for r in out) <= 5000
+
+
 def test_conversations_can_be_read_back(spark):
     # Made-up turns from the template's own control strings.
     rng, parts = random.Random(5), ["\\", "#", "###", ": ", "</turn>", "</", "\n", "a", " ", "<"]
