@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.checks import refused_lines
+from furrow.operators.conform import typed_feed
 from furrow.operators.first_wins import new_rows
 from furrow.operators.ids import assign_ids
 from furrow.plans import accepted as acc
@@ -67,6 +68,7 @@ def load_months(store: Store, feeds: Feeds, through: int | None = None) -> DataF
     new = feeds.replace(**{n: feeds[n].filter(F.col("batch_no").between(last + 1, months[-1])) for n in LOAD_ORDER})
     kept: list[DataFrame] = []
     counts: list[DataFrame] = []
+    refused: dict[str, DataFrame] = {}
 
     def add(name: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
         table = TABLE_OF[name]
@@ -84,12 +86,17 @@ def load_months(store: Store, feeds: Feeds, through: int | None = None) -> DataF
                     raw = new[name].select(*feed_schema(name).fieldNames())
                     if store.exists(waiting):
                         raw = raw.union(store.spark.read.schema(feed_schema(name)).parquet(store.path(waiting)))
-                    lines = acc.valid_lines(new.replace(**{name: raw}), name).join(suppliers, "supplier_id", "left")
+                    lines = typed_feed(raw, name).join(suppliers, "supplier_id", "left")
                     lines = lines.withColumn("month", F.when(F.col("registered").isNotNull(), F.greatest("batch_no", "registered")))
-                    counts.append(_waiting(lines, table, months))
-                    still = lines.filter("month IS NULL").select(*(F.col(f"raw_{c}").alias(c) for c in spec.columns), "batch_no", "line_no", "received_at")
-                    store.replace(waiting, still)
-                    lines = lines.filter("month IS NOT NULL")
+                    # Refused and late lines are few, and are needed several times.
+                    apart = lines.filter("NOT valid OR month IS NULL OR month > batch_no")
+                    apart = apart.select(*(F.col(f"raw_{c}").alias(c) for c in spec.columns), "batch_no", "line_no", "received_at", "valid", "month")
+                    kept.append(apart.persist(StorageLevel.MEMORY_AND_DISK))
+                    late = apart.filter("valid")
+                    counts.append(_waiting(late, table, months))
+                    store.replace(waiting, late.filter("month IS NULL").drop("valid", "month"))
+                    refused[name] = apart.filter("NOT valid").drop("valid", "month")
+                    lines = lines.filter("valid AND month IS NOT NULL")
                 else:
                     lines = acc.valid_lines(new, name).withColumn("month", F.col("batch_no"))
                 if spec.key:
@@ -102,7 +109,7 @@ def load_months(store: Store, feeds: Feeds, through: int | None = None) -> DataF
                     add(name, lines, lambda df, c=id_col, t=top, o=in_order: assign_ids(df.withColumn("batch_no", o), c, start=t + 1))
                 if name == SUPPLIERS:
                     suppliers = suppliers.union(kept[0].select("supplier_id", "month"))
-            store.append("rejected_rows", refused_lines(new, None))
+            store.append("rejected_rows", refused_lines(new.replace(**refused), None))
 
             tables = [TABLE_OF[n] for n in LOAD_ORDER]
             grid = store.spark.createDataFrame([(m, t, 0, 0, 0) for m in months for t in tables], SCHEMAS[REPORT])

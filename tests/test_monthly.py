@@ -70,6 +70,19 @@ def test_waiting_lines_load_with_their_supplier_however_months_are_grouped(spark
     assert first == second
 
 
+def test_lines_are_read_for_the_months_the_rows_and_what_is_set_apart_only(spark, scratch):
+    feeds, read = made_up_feeds(spark), spark.sparkContext.accumulator(0)
+    orders = feeds["order_feed"]
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monthly.load_months(Store(spark, os.path.join(scratch, "stores", "monthly-read")), feeds.replace(order_feed=orders.mapInArrow(count, orders.schema)))
+    assert 0 < read.value <= 3 * orders.count()
+
+
 def test_a_failed_month_leaves_all_tables_and_loads_again(spark, scratch, monkeypatch):
     store, feeds = Store(spark, os.path.join(scratch, "stores", "monthly-failed")), made_up_feeds(spark)
     monthly.load_months(store, feeds, 1)
