@@ -18,7 +18,6 @@ from furrow.operators.checks import refused_lines
 from furrow.operators.conform import typed_feed
 from furrow.operators.first_wins import new_rows
 from furrow.operators.ids import assign_ids
-from furrow.plans import accepted as acc
 from furrow.plans.loads import KEYED, TABLE_OF
 from furrow.plans.reference_sql import statement
 from furrow.sources.feeds import FEEDS, LOAD_ORDER, SUPPLIERS, Feeds, feed_schema
@@ -96,17 +95,17 @@ def load_months(store: Store, feeds: Feeds, through: int | None = None) -> DataF
                     counts.append(_waiting(late, table, months))
                     store.replace(waiting, late.filter("month IS NULL").drop("valid", "month"))
                     refused[name] = apart.filter("NOT valid").drop("valid", "month")
-                    lines = lines.filter("valid AND month IS NOT NULL")
                 else:
-                    lines = acc.valid_lines(new, name).withColumn("month", F.col("batch_no"))
+                    lines = typed_feed(new[name], name).withColumn("month", F.col("batch_no"))
+                loaded = "valid AND month IS NOT NULL"
                 if spec.key:
                     keys, payload = KEYED[name]
-                    add(name, new_rows(_stored(store, table), lines, keys, payload, arrival=("month", "batch_no", "line_no")))
+                    add(name, new_rows(_stored(store, table), lines, keys, payload, arrival=("month", "batch_no", "line_no"), where=loaded))
                 else:
                     id_col = SCHEMAS[table].fieldNames()[0]
                     top = _stored(store, table).agg(F.max(id_col)).first()[0] or 0
                     in_order = F.struct("month", "batch_no")
-                    add(name, lines, lambda df, c=id_col, t=top, o=in_order: assign_ids(df.withColumn("batch_no", o), c, start=t + 1))
+                    add(name, lines.filter(loaded), lambda df, c=id_col, t=top, o=in_order: assign_ids(df.withColumn("batch_no", o), c, start=t + 1))
                 if name == SUPPLIERS:
                     suppliers = suppliers.union(kept[0].select("supplier_id", "month"))
             store.append("rejected_rows", refused_lines(new.replace(**refused), None))

@@ -6,10 +6,13 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from furrow.operators.conform import typed_feed
 from furrow.operators.first_wins import first_arrival, new_rows
 from furrow.operators.ids import assign_ids
 from furrow.operators.ranking import rank_within, top_k
 
+from .builders import feed
+
 
 def random_lines(spark, n=400, seed=7, partitions=7):
     rnd = random.Random(seed)
@@ -97,3 +100,9 @@ def test_a_key_holding_a_third_of_the_rows(spark):
     assert {r["k"]: (r["batch_no"], r["line_no"], r["v"]) for r in winners.collect()} == want
     ids = sorted(r["id"] for r in assign_ids(df.filter("k = 7"), "id", block=50).collect())
     assert ids == list(range(1, 1001))
+
+
+def test_each_date_and_amount_is_parsed_once_per_line(spark):
+    orders = feed(spark, "order_feed", [(10, 1, "2024-01-05", "1.00", 1, 1)])
+    plan = typed_feed(orders, "order_feed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
